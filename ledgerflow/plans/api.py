@@ -85,3 +85,24 @@ def search_results_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def api_next_chain(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.follow_chains(_pages(spark, source_dir).dropDuplicates())
+
+
+def api_fetch_pages(
+    spark: SparkSession, source_dir: str, max_pages: int = 50, filters: dict[str, str] | None = None
+) -> DataFrame:
+    """Fetch pages 1..max_pages of every REST endpoint and land the responses once.
+
+    Offline, requests are answered from the stored responses; with a live
+    service pass a fetch function to :func:`ledgerflow.sources.rest.fetch_pages`.
+    """
+    from pyspark.sql import functions as F
+
+    from ledgerflow.sources import rest
+
+    pages = _pages(spark, source_dir)
+    endpoints = pages.filter(~F.col("endpoint").startswith("/_api/")).select("endpoint").distinct()
+    requests = rest.page_requests(endpoints, max_pages, page_size=100, page_size_param="per_page", filters=filters)
+    responses = rest.replay_from_archive(requests, pages)
+    out = new_run_dir(spark, "api_fetch")
+    responses.write.parquet(out)
+    return spark.read.parquet(out)
