@@ -44,7 +44,7 @@ def _over_all() -> Window:
 def sales_summary(opps: DataFrame, run_ts: Column | None = None) -> DataFrame:
     """Monthly sales summary by region (the warehouse ``sales_summary`` table).
 
-    ``win_rate`` keeps the reference formula (1.0 when any deal closed, else
+    ``win_rate`` keeps the historical formula of the summary table (1.0 when any deal closed, else
     NULL); ``won_share`` is the real won / closed ratio.
     """
     closed = _closed()

@@ -15,7 +15,7 @@ def summarize_runs(log: DataFrame) -> DataFrame:
     """Per run: entries, completed and failed steps, success rates, duration.
 
     ``success_rate`` divides by all entries, STARTED ones included, as the
-    original run report does; ``finished_success_rate`` counts finished steps.
+    historical run report does; ``finished_success_rate`` counts finished steps.
     """
     at = parse_iso_timestamp("logged_at")
     runs = log.groupBy("run_id").agg(

@@ -63,7 +63,7 @@ def test_deal_size_bands(spark):
     assert math.isclose(rows[1].weighted_amount, 25000.0)
 
 
-def test_reference_opportunity_example(spark):
+def test_documented_opportunity_example(spark):
     df = spark.createDataFrame([_opp(50000.0, 80)], OPP_SCHEMA)
     r = E.enrich_opportunities(df).collect()[0]
     assert (r.weighted_amount, r.deal_size, r.days_to_close, r.created_month, r.created_month_name) == (
