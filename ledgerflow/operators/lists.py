@@ -124,7 +124,8 @@ def apply_changes(changes: DataFrame, items: DataFrame) -> tuple[DataFrame, Data
         effective_action(F.col("action"), F.col("item_id")) == "create"
     )
     created = _new_items(creates_on_ids).unionByName(_new_items(creates_plain))
-    ignored = marked.filter((F.col("_act").isin("update", "delete")) & ~F.col("_alive")).select(
+    applied_delete = F.coalesce((F.col("_act") == "delete") & (F.col("_ord") == F.col("_deleted_at")), F.lit(False))
+    ignored = marked.filter(F.col("_act").isin("update", "delete") & ~F.col("_alive") & ~applied_delete).select(
         "change_id", "list_name", "item_id", "_act",
         F.when(~F.col("_exists"), F.lit("no_such_item")).otherwise(F.lit("item_deleted")).alias("reason"),
     ).withColumnRenamed("_act", "action")
