@@ -14,10 +14,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerflow.llm.perfecthash import PerfectHash
 from ledgerflow.llm.piececache import PieceCache, spread
-from ledgerflow.llm.textarrays import column_slices, span_hashes
+from ledgerflow.llm.textarrays import column_slices, span_hashes, with_fields
 
 #: Vocabularies are sent to every executor; larger files are refused.
 MOST_TOKENS = 1_000_000
@@ -190,7 +191,7 @@ def encode_texts(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
                 rows = batch.slice(first, end - first)
                 yield pa.RecordBatch.from_arrays([*rows.columns, _lists(*encoder.encode(data, offsets))], [*batch.schema.names, "token_ids"])
 
-    return docs.mapInArrow(run, docs.schema.add("token_ids", "array<int>"))
+    return docs.mapInArrow(run, with_fields(docs, token_ids=T.ArrayType(T.IntegerType())))
 
 
 def encoding_digests(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:

@@ -11,6 +11,8 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 #: Texts are handled together until they reach this many bytes.
 SLICE_BYTES = 1 << 20
@@ -131,3 +133,8 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.
         sets.append(found)
         sizes[row + 1] = len(found)
     return (np.concatenate(sets) if sets else np.zeros(0, np.uint64)), np.cumsum(sizes)
+
+
+def with_fields(rows: DataFrame, **fields: T.DataType) -> T.StructType:
+    """The schema of ``rows`` with more fields after its own."""
+    return T.StructType([*rows.schema.fields, *(T.StructField(name, kind) for name, kind in fields.items())])
