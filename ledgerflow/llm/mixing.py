@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.numbering import number_within
@@ -12,8 +12,13 @@ from ledgerflow.sources.workspace import shared_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-#: Columns that the mix works with; names that documents are unlikely to have.
-_OWN = ["mix_size", "mix_source", "mix_class", "mix_tie", "mix_source_size", "mix_target", "mix_copies"]
+#: Documents above this share of their source's target are sampled first, and the others make up the difference.
+LARGE = 0.01
+
+#: Source tables up to this many rows are sent to all tasks; larger ones are joined by a shuffle.
+FEW_SOURCES = 10_000
+
+_PREFIX = "mix_"
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], most: float) -> DataFrame:
@@ -40,19 +45,27 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most: float) -> D
     )
 
 
+def _copies(place: str, each: str, group: str, seed: int) -> Column:
+    """Whole numbers that the running sum of ``each`` crosses at this place, from an offset drawn for the group."""
+    offset = F.pmod(F.xxhash64(group, F.lit(seed)), F.lit(1024)) / 1024
+    return (F.floor((F.col(place) + 1) * F.col(each) + offset) - F.floor(F.col(place) * F.col(each) + offset)).cast("int")
+
+
 def plan_mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: int = 3, seed: int = 0) -> DataFrame:
     """Add to every document how often the mix takes it (``mix_copies``), with its size and its source's size and target.
 
-    A document's size is its number of words (null text: none).  All documents of a source have the same expected
-    number of copies, target / source size.  Their running sum within the source, ordered by size, starts at one random
-    offset, and a document is taken once for each whole number it crosses: never more than ``most`` times, evenly over
-    short and long documents, and the same again on a rerun with the same ``seed``.
+    A document's size is its number of words (null text: none).  The documents of a source have the same expected number
+    of copies, target / source size.  Their running sum within the source, ordered by size, starts at one random offset,
+    and a document is taken once for each whole number it crosses: never more than ``most`` times, evenly over short and
+    long documents, and the same again on a rerun with the same ``seed``.  Documents of more than ``LARGE`` of the target
+    go first; the expected copies of the others then aim at what is left, so that one huge document does not spoil a mix.
 
-    Null sources form one source.  Repeated rows are separate documents.  An empty table gives an empty mix.
+    Null sources form one source.  Repeated rows are separate documents.  An empty table gives an empty mix.  Input
+    columns that start with ``mix_`` are dropped.
     """
     shared_dir(docs.sparkSession)
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = docs.drop(*_OWN).withColumn("mix_size", size).withColumns(
+    sized = docs.drop(*(c for c in docs.columns if c.lower().startswith(_PREFIX))).withColumn("mix_size", size).withColumns(
         {
             "mix_source": F.struct(F.col("source").cast("string").alias("name")),
             "mix_class": F.floor(F.log2(F.col("mix_size") + 1) * 4).cast("int"),
@@ -60,18 +73,38 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: int =
         }
     )
     keys = sized.select("mix_size", "mix_source", "mix_class", "mix_tie").checkpoint()
-    sizes = keys.groupBy("mix_source").agg(F.sum("mix_size").alias("source_size"))
-    targets = source_targets(sizes.select(F.col("mix_source.name").alias("source"), "source_size"), weights, most).select(
+    sizes = keys.groupBy(F.col("mix_source.name").alias("source")).agg(F.sum("mix_size").alias("source_size"))
+    targets = source_targets(sizes, weights, most).select(
         F.struct(F.col("source").alias("name")).alias("mix_source"),
         F.col("source_size").alias("mix_source_size"),
         F.col("target").alias("mix_target"),
+        F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)).alias("mix_each"),
+    ).checkpoint()
+    by_source = F.broadcast if targets.count() <= FEW_SOURCES else lambda small: small
+    is_large = F.col("mix_size") > LARGE * F.col("mix_target")
+    part = F.struct("mix_source", is_large.alias("large"))
+
+    parted = keys.join(by_source(targets), "mix_source").withColumn("mix_part", part)
+    large = parted.where("mix_part.large")
+    taken = (
+        number_within(large, large, "mix_part", "mix_class", ["mix_size", "mix_tie"], "mix_tie")
+        .withColumn("copies", _copies("place", "mix_each", "mix_part", seed))
+        .groupBy("mix_source")
+        .agg(F.sum(F.col("copies") * F.col("mix_size")).alias("taken"), F.sum("mix_size").alias("seen"))
+    )
+    left = F.try_divide(F.col("mix_target") - F.col("taken"), F.col("mix_source_size") - F.col("seen"))
+    shares = targets.join(taken, "mix_source", "left").withColumn(
+        "mix_rest", F.greatest(F.lit(0.0), F.least(F.lit(float(most)), F.coalesce(left, "mix_each")))
+    ).drop("taken", "seen").checkpoint()
+
+    placed = number_within(
+        sized.join(by_source(shares), "mix_source").withColumn("mix_part", part),
+        parted, "mix_part", "mix_class", ["mix_size", "mix_tie"], "mix_tie",
     )
-    offset = F.pmod(F.xxhash64("mix_source", F.lit(seed)), F.lit(1024)) / 1024
-    each = F.coalesce(F.try_divide("mix_target", "mix_source_size"), F.lit(0.0))
-    copies = F.floor((F.col("place") + 1) * each + offset) - F.floor(F.col("place") * each + offset)
-    placed = number_within(sized, keys, "mix_source", "mix_class", ["mix_size", "mix_tie"], "mix_tie")
-    return placed.join(targets, "mix_source").withColumn("mix_copies", copies.cast("int")).drop(
-        "place", "mix_source", "mix_class", "mix_tie"
+    return (
+        placed.withColumn("mix_each", F.when(F.col("mix_part.large"), F.col("mix_each")).otherwise(F.col("mix_rest")))
+        .withColumn("mix_copies", _copies("place", "mix_each", "mix_part", seed))
+        .drop("place", "mix_source", "mix_class", "mix_tie", "mix_part", "mix_each", "mix_rest")
     )
 
 
