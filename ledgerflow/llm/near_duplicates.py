@@ -14,8 +14,8 @@ from ledgerflow.llm.sketches import band_codes, bin_sketches
 from ledgerflow.llm.textarrays import column_slices, mix, shingle_sets
 from ledgerflow.sources.workspace import shared_dir
 
-#: Two documents of Jaccard similarity 0.85 share no band with a probability of about one in 100,000.
-BANDS, ROWS = 24, 6
+#: Two documents of Jaccard similarity 0.8 share no band with a probability of 0.00006; at 0.85, of 0.0000003.
+BANDS, ROWS = 32, 6
 
 #: Shingles compared together in one tile; a document weighs ``DOCUMENT_WEIGHT`` more than its set, so the
 #: number of documents in a tile is bounded as well.
