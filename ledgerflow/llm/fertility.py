@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.piececache import PieceCache, spread
@@ -146,40 +146,55 @@ def measure_texts(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     return rows.mapInArrow(run, f"doc_id long, text_key long, lang string, {numbers}")
 
 
+def _bands(measured: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Quartiles of every measure over the texts that pass the simple counts, by ``keys``."""
+    return (
+        measured.where("NOT base_failed")
+        .groupBy(*(F.col(key).alias(f"{name}_{key}") for key in keys))
+        .agg(
+            F.count("*").alias(f"{name}_texts"),
+            *(F.percentile_approx(c, [0.25, 0.5, 0.75], 10_000).alias(f"{name}_{c}") for c in MEASURES),
+        )
+    )
+
+
+def _inside(name: str, width: float, measures: list[str]) -> Column:
+    """Whether the measures lie within ``width`` robust standard deviations of the group's median."""
+    inside = F.lit(True)
+    for measure in measures:
+        band = F.col(f"{name}_{measure}")
+        deviation = F.greatest((band[2] - band[0]) / 1.349, F.lit(MEASURES[measure])) * (1 + 3 / F.sqrt(f"{name}_texts"))
+        inside &= F.abs(F.col(measure) - band[1]) <= width * deviation
+    return F.coalesce(inside, F.lit(True))
+
+
 def judge_quality(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """Judge every document by simple counts, then by how a public tokenizer splits it.
 
     ``base_failed`` marks texts of fewer than 50 words, or with more than half of their words in repeated three-word
-    windows.  The others are compared with the texts of their language and length (to half a doubling of tokens):
-    characters per token, the share of byte-fallback tokens and the entropy of the tokens must lie within ``WIDTH``
-    robust standard deviations of the group's median.  Random strings, tables and symbol noise split into unusual tokens;
-    ordinary prose stays within the bands.  Bands widen where a group has few texts.  Null texts count as empty,
-    and rows without a language form a group of their own.  Returns one row per input row.
+    windows.  The others are compared with the texts of their language: characters per token and the share of
+    byte-fallback tokens must lie within twice ``WIDTH`` robust standard deviations of the median, and within ``WIDTH`` of
+    the median of texts of like length (to half a doubling of words), as must the entropy of the tokens.  Random strings,
+    tables and symbol noise split into unusual tokens; ordinary prose stays within the bands.  Bands widen where a group has
+    few texts.  Null texts count as empty, and rows without a language form a group of their own.  Returns one row per
+    input row.
     """
     shared_dir(docs.sparkSession)
     measured = (
         measure_texts(docs, model_path)
         .withColumn("base_failed", F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words"))
-        .withColumn("length_class", F.floor(2 * F.log2(F.greatest("n_pieces", F.lit(1)))).cast("int"))
+        .withColumn("length", F.floor(2 * F.log2(F.greatest("n_words", F.lit(1)))).cast("int"))
         .checkpoint()
     )
-    bands = (
-        measured.where("NOT base_failed")
-        .groupBy(F.col("lang").alias("band_lang"), F.col("length_class").alias("band_class"))
-        .agg(
-            F.count("*").alias("texts"),
-            *(F.percentile_approx(c, [0.25, 0.5, 0.75], 10_000).alias(f"{c}_band") for c in MEASURES),
+    fits = _inside("all", 2 * WIDTH, ["chars_per_token", "byte_share"]) & _inside("like", WIDTH, list(MEASURES))
+    return (
+        measured.join(_bands(measured, ["lang"], "all"), F.col("lang").eqNullSafe(F.col("all_lang")), "left")
+        .join(
+            _bands(measured, ["lang", "length"], "like"),
+            F.col("lang").eqNullSafe(F.col("like_lang")) & (F.col("length") == F.col("like_length")),
+            "left",
         )
-    )
-    inside = F.lit(True)
-    for measure, least in MEASURES.items():
-        band = F.col(f"{measure}_band")
-        deviation = F.greatest((band[2] - band[0]) / 1.349, F.lit(least)) * (1 + 3 / F.sqrt("texts"))
-        inside &= F.abs(F.col(measure) - band[1]) <= WIDTH * deviation
-    same = F.col("lang").eqNullSafe(F.col("band_lang")) & (F.col("length_class") == F.col("band_class"))
-    return measured.join(bands, same, "left").select(
-        "doc_id", *COUNTS[:5], "base_failed", (~F.col("base_failed") & F.coalesce(inside, F.lit(True))).alias("kept"),
-        "n_pieces", *MEASURES, "lang", "text_key",
+        .select("doc_id", *COUNTS[:5], "base_failed", (~F.col("base_failed") & fits).alias("kept"), "n_pieces", *MEASURES, "lang", "text_key")
     )
 
 

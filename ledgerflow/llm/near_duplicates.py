@@ -174,6 +174,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         .repartition("code", "tile_a", "tile_b")
         .sortWithinPartitions("code", "tile_a", "tile_b")
         .mapInArrow(_comparer(width, percent), "u long, v long")
+        .checkpoint()
     )
     roots = connected_components(links)
     groups = distinct_sets.select(*same, "id").join(roots, F.col("id") == F.col("node"), "left").select(
