@@ -23,6 +23,12 @@ def percent(part: Column, whole: Column) -> Column:
     return F.try_divide(part.cast("double"), whole.cast("double")) * F.lit(100.0)
 
 
+def text_to_double(col: Column) -> Column:
+    """Text read as a decimal number, blanks around it allowed; anything else, such as ``3d``, is NULL."""
+    text = F.trim(col)
+    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
+
+
 # Money and ratings carry at most four decimals (amount x whole-percent
 # probability), so summing them as decimal(30,4) is exact and the result no
 # longer depends on how rows were partitioned.
@@ -31,7 +37,7 @@ _EXACT = "decimal(30,4)"
 
 def exact_sum(col: Column) -> Column:
     """Sum of a double column computed exactly in decimal; NULL when no non-null term."""
-    return F.sum(nan_to_null(col).cast(_EXACT)).cast("double")
+    return F.sum(nan_to_null(col).try_cast(_EXACT)).cast("double")
 
 
 def exact_sum_or_zero(col: Column) -> Column:
@@ -40,6 +46,6 @@ def exact_sum_or_zero(col: Column) -> Column:
 
 
 def exact_avg(col: Column) -> Column:
-    """Mean of the non-null values: exact decimal sum over count, as double."""
-    c = nan_to_null(col)
-    return F.sum(c.cast(_EXACT)).cast("double") / F.count(c).cast("double")
+    """Mean of the values that are numbers of up to 26 digits: exact decimal sum over their count, as double."""
+    c = nan_to_null(col).try_cast(_EXACT)
+    return F.sum(c).cast("double") / F.count(c).cast("double")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import floor_days_between, parse_iso_timestamp
-from ledgerflow.functions.numbers import nan_to_null, round_half_even
+from ledgerflow.functions.numbers import nan_to_null, round_half_even, text_to_double
 from ledgerflow.functions.text import strip_unicode
 
 RECORD_KEY = ["source_file", "record_no"]
@@ -122,7 +122,7 @@ def feedback_columns(df: DataFrame, strip_customer: bool = False) -> DataFrame:
             "has_comment": _flag(comment.isNotNull() & (comment != "")),
             "comment": strip_unicode(F.coalesce(comment, F.lit(""))),
             "submitted_date": parse_iso_timestamp("submitted_date"),
-            "response_days": F.trim(F.col("response_days")).try_cast("double"),
+            "response_days": text_to_double(F.col("response_days")),
             "sentiment": sentiment(F.col("rating")),
         }
     ).withColumns(

@@ -56,7 +56,7 @@ def change_requests(changes: DataFrame) -> DataFrame:
     )
     meta = F.concat(
         F.lit('"__metadata": {"type": "SP.Data.'),
-        F.regexp_replace(F.col("list_name"), " ", ""),
+        F.regexp_replace(F.regexp_replace(F.col("list_name"), " ", ""), r'(["\\])', r"\\$1"),
         F.lit('ListItem"}'),
     )
     fields = F.trim(F.coalesce(F.col("fields"), F.lit("{}")))
@@ -143,8 +143,10 @@ def _new_items(creates: DataFrame) -> DataFrame:
     )
 
 
-def export_items(items: DataFrame, cap: int = 5000) -> DataFrame:
-    """Per list, the ``cap`` items with the smallest id (a per-partition limited top-k)."""
+def export_items(items: DataFrame, cap: int | None = None) -> DataFrame:
+    """Items as exported: all, or per list the ``cap`` items with the smallest id (a per-partition limited top-k)."""
+    if cap is None:
+        return items.select("list_name", "item_id", "title", "status", "created", "modified", "author_id")
     w = Window.partitionBy("list_name").orderBy("item_id")
     return (
         items.withColumn("_r", F.row_number().over(w))

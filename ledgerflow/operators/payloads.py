@@ -88,57 +88,49 @@ def classify(pages: DataFrame) -> DataFrame:
     )
 
 
-def page_outcomes(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Per stored page: whether it yields records, has a next link, is short; and
-    where each endpoint's client stops.  One window per endpoint over page metadata."""
+def endpoint_stops(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Where and why the client stops at each endpoint: ``last_page`` kept, ``stop_reason`` and ``failed_page``.
+
+    The client asks for pages 1, 2, 3, ...  It ends before a page that failed (``failed_page``) or has no records
+    (``empty_page``), after a short page or one whose next link is gone (``last_page``), or where the stored pages end
+    (``not_stored``).  What is stored beyond that was never asked for.  Only page metadata is ranked, never bodies.
+    """
     body = F.col("body")
     ok = F.col("status").isin(*SUCCESS_STATUSES) & is_json(body)
-    n = F.when(ok, record_count(body)).otherwise(F.lit(0))
     nxt = F.get_json_object(body, "$.next")
     meta = pages.select(
-        "endpoint", "page", "status", "body",
-        ok.alias("ok"), n.alias("n"),
+        "endpoint", "page", ok.alias("ok"),
+        F.when(ok, record_count(body)).otherwise(F.lit(0)).alias("n"),
         F.coalesce(ok & nxt.isNotNull() & (nxt != ""), F.lit(False)).alias("has_next"),
     )
-    w = Window.partitionBy("endpoint")
-    ordered = w.orderBy("page")
-    meta = meta.withColumn("_rn", F.row_number().over(ordered)).withColumn(
-        "first_next", F.min(F.when(F.col("has_next"), F.col("page"))).over(w)
-    )
-    # The client fetches 1, 2, 3, ... so only the contiguous prefix is reachable.
-    reach = F.col("page") == F.col("_rn")
-    fails = ~F.col("ok") | (F.col("n") == 0)
-    stops_after = ~F.col("has_next") & (
-        F.coalesce(F.col("first_next") < F.col("page"), F.lit(False)) | (F.col("n") < page_size)
-    )
-    meta = meta.withColumns(
-        {
-            "_fail_at": F.min(F.when(reach & fails, F.col("page"))).over(w),
-            "_stop_after": F.min(F.when(reach & ~fails & stops_after, F.col("page"))).over(w),
-            "_last_stored": F.max(F.when(reach, F.col("page"))).over(w),
-        }
-    )
-    last_kept = F.least(
-        F.coalesce(F.col("_fail_at") - 1, F.lit(2**31 - 1)),
-        F.coalesce(F.col("_stop_after"), F.lit(2**31 - 1)),
-        F.coalesce(F.col("_last_stored"), F.lit(0)),
-    )
+    ordered = Window.partitionBy("endpoint").orderBy("page")
+    had_next = F.coalesce(F.max("has_next").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(False))
+    reached = meta.withColumn("had_next", had_next).withColumn("_rn", F.row_number().over(ordered)).filter("page = _rn")
     reason = (
-        F.when(F.col("_fail_at").isNotNull() & (F.col("_fail_at") - 1 == last_kept), F.lit("failed_page"))
-        .when(F.col("_stop_after") == last_kept, F.lit("last_page"))
-        .otherwise(F.lit("not_stored"))
+        F.when(~F.col("ok"), "failed_page")
+        .when(F.col("n") == 0, "empty_page")
+        .when(~F.col("has_next") & (F.col("had_next") | (F.col("n") < page_size)), "last_page")
+    )
+    stop = F.min(F.when(reason.isNotNull(), F.struct("page", reason.alias("reason"))))
+    stops = reached.groupBy("endpoint").agg(stop.alias("stop"), F.max("page").alias("stored"))
+    dropped = F.col("stop.reason").isin("failed_page", "empty_page")
+    all_stops = pages.select("endpoint").distinct().join(stops, "endpoint", "left")
+    return all_stops.select(
+        "endpoint",
+        F.coalesce(F.col("stop.page") - dropped.cast("int"), "stored", F.lit(0)).alias("last_page"),
+        F.coalesce("stop.reason", F.lit("not_stored")).alias("stop_reason"),
+        F.when(F.col("stop.reason") == "failed_page", F.col("stop.page")).alias("failed_page"),
     )
-    return meta.withColumns({"last_kept": last_kept, "stop_reason": reason})
 
 
 def harvest(pages: DataFrame, page_size: int = PAGE_SIZE) -> tuple[DataFrame, DataFrame]:
     """(records of kept pages, one stop row per endpoint)."""
     rest = pages.filter(~F.col("endpoint").startswith("/_api/"))
-    dedup = distinct_pages(rest)
-    latest = Window.partitionBy("endpoint", "page").orderBy(F.desc("fetched_at"), F.desc("body"))
-    one = dedup.withColumn("_v", F.row_number().over(latest)).filter("_v = 1").drop("_v")
-    meta = page_outcomes(one, page_size)
-    kept = meta.filter(F.col("page") <= F.col("last_kept"))
+    one = distinct_pages(rest).groupBy("endpoint", "page").agg(
+        F.max(F.struct("fetched_at", "body", "status")).alias("newest")
+    ).select("endpoint", "page", "newest.*")
+    stops = endpoint_stops(one, page_size)
+    kept = one.join(stops, "endpoint").filter(F.col("page") <= F.col("last_page"))
     records = kept.select(
         "endpoint", "page",
         F.posexplode(F.from_json(records_json(F.col("body")), REST_RECORD_SCHEMA)).alias("item_no", "r"),
@@ -147,11 +139,6 @@ def harvest(pages: DataFrame, page_size: int = PAGE_SIZE) -> tuple[DataFrame, Da
         F.col("r.id").alias("id"), F.col("r.userId").alias("user_id"),
         F.col("r.title").alias("title"), F.col("r.completed").alias("completed"),
     )
-    stops = meta.groupBy("endpoint").agg(
-        F.max("last_kept").alias("last_page"),
-        F.max("stop_reason").alias("stop_reason"),
-        F.max("_fail_at").alias("failed_page"),
-    )
     return records, stops
 
 
@@ -194,7 +181,7 @@ def list_catalog(pages: DataFrame) -> DataFrame:
 def library_files(pages: DataFrame) -> DataFrame:
     src = pages.filter(F.col("endpoint").contains("/Files") & (F.col("status") == 200))
     rows = src.select("endpoint", F.explode(F.from_json("body", FILE_SCHEMA)["d"]["results"]).alias("r"))
-    modified = F.to_timestamp(F.regexp_replace(F.col("r.TimeLastModified"), "Z$", ""))
+    modified = F.to_timestamp(F.concat(F.regexp_replace(F.col("r.TimeLastModified"), "Z$", ""), F.lit("Z")))
     return rows.select(
         "endpoint", F.col("r.Name").alias("name"),
         F.col("r.Length").try_cast("double").cast("bigint").alias("size"),

@@ -152,7 +152,8 @@ def upsert(target: DataFrame | None, incoming: DataFrame, entity: str) -> DataFr
     """Merge conformed incoming rows into the current table rows by key.
 
     Both sides carry the lineage columns; per key the newest version wins and
-    the incoming row wins an exact tie.  The winner replaces the whole row.
+    the stored row wins an exact tie, so that loading a file again changes
+    nothing.  The winner replaces the whole row.
     """
     key = E.ENTITY_KEYS[entity]
     if target is None:
@@ -161,7 +162,7 @@ def upsert(target: DataFrame | None, incoming: DataFrame, entity: str) -> DataFr
         both = target.withColumn("_incoming", F.lit(0)).unionByName(
             incoming.withColumn("_incoming", F.lit(1))
         )
-    return newest_versions(both, key, F.col("_incoming")).drop("_incoming")
+    return newest_versions(both, key, -F.col("_incoming")).drop("_incoming")
 
 
 def public_columns(df: DataFrame, entity: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.operators import chains as C
 from ledgerflow.operators import payloads as P
 from ledgerflow.sources.landed import read_table
-from ledgerflow.sources.workspace import new_run_dir
+from ledgerflow.sources.workspace import new_run_dir, shared_dir
 
 
 def _pages(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -84,13 +84,14 @@ def search_results_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def api_next_chain(spark: SparkSession, source_dir: str) -> DataFrame:
+    shared_dir(spark)
     return C.follow_chains(_pages(spark, source_dir).dropDuplicates())
 
 
 def api_fetch_pages(
-    spark: SparkSession, source_dir: str, max_pages: int = 50, filters: dict[str, str] | None = None
+    spark: SparkSession, source_dir: str, max_pages: int | None = None, filters: dict[str, str] | None = None
 ) -> DataFrame:
-    """Fetch pages 1..max_pages of every REST endpoint and land the responses once.
+    """Fetch all pages of every REST endpoint, or the first ``max_pages``, and land the responses once.
 
     Offline, requests are answered from the stored responses; with a live
     service pass a fetch function to :func:`ledgerflow.sources.rest.fetch_pages`.
@@ -100,7 +101,9 @@ def api_fetch_pages(
     from ledgerflow.sources import rest
 
     pages = _pages(spark, source_dir)
-    endpoints = pages.filter(~F.col("endpoint").startswith("/_api/")).select("endpoint").distinct()
+    endpoints = pages.filter(~F.col("endpoint").startswith("/_api/")).groupBy("endpoint").agg(
+        F.max("page").alias("last_page")
+    )
     requests = rest.page_requests(endpoints, max_pages, page_size=100, page_size_param="per_page", filters=filters)
     responses = rest.replay_from_archive(requests, pages)
     out = new_run_dir(spark, "api_fetch")

@@ -40,10 +40,20 @@ def list_change_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+#: Items that the list service returns for one export.
+SERVICE_CAP = 5000
+
+
 def list_export_csv(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export up to 5,000 items per list; one CSV file with a header per list that has items."""
-    exported = L.export_items(_items(spark, source_dir))
+    """Export up to ``SERVICE_CAP`` items per list; one CSV file with a header per list that has items.
+
+    The number of items that the cap leaves out is written per list beside the files.
+    """
+    items = _items(spark, source_dir)
+    exported = L.export_items(items, SERVICE_CAP)
     out = out_dir or new_run_dir(spark, "list_export")
+    left_out = F.greatest(F.count("*") - SERVICE_CAP, F.lit(0)).alias("left_out")
+    items.groupBy("list_name").agg(left_out).write.parquet(f"{out}_left_out")
     (
         exported.repartition("list_name")
         .write.partitionBy("list_name")
@@ -66,7 +76,9 @@ def send_requests(requests: DataFrame, send: Sender) -> DataFrame:
     holds; a retried task resends its batch, which the service de-duplicates
     by ``idempotency_key`` (at-least-once delivery).
     """
-    ordered = requests.repartition("list_name", "item_id").sortWithinPartitions(
+    # Creates have no item yet and need no order, so they are spread by their own id.
+    alone = F.when(F.coalesce("item_id", F.lit(0)) == 0, F.col("change_id"))
+    ordered = requests.repartition("list_name", "item_id", alone).sortWithinPartitions(
         "list_name", "item_id", "requested_at", "change_id"
     )
 
@@ -77,30 +89,15 @@ def send_requests(requests: DataFrame, send: Sender) -> DataFrame:
     return ordered.mapInPandas(run, RESPONSE_SCHEMA)
 
 
-def outbox_sender(batch: pd.DataFrame) -> pd.DataFrame:
-    """Accept every request as queued (status 202); the queue is the written outbox."""
-    return pd.DataFrame(
-        {
-            "change_id": batch["change_id"].astype("int64"),
-            "idempotency_key": batch["idempotency_key"].astype("int64"),
-            "status": 202,
-            "sent_at": pd.Timestamp.now(tz="UTC").tz_localize(None),
-        }
-    )
-
+def list_write_back(spark: SparkSession, source_dir: str, send: Sender | None = None) -> DataFrame:
+    """Write every change request to an outbox, then deliver it if a ``send`` function is given.
 
-def list_write_back(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write every change request to an outbox in per-item order, then deliver it.
-
-    The outbox is landed first so a failed delivery resends the same requests
-    with the same idempotency keys.
+    The outbox is landed first, so a failed delivery resends the same requests with the same idempotency keys.  Returns
+    the outbox; responses are written beside it.
     """
     out = new_run_dir(spark, "list_outbox")
     L.change_requests(_changes(spark, source_dir)).write.parquet(f"{out}/outbox")
     outbox = spark.read.parquet(f"{out}/outbox")
-    responses = send_requests(outbox, outbox_sender)
-    responses.write.parquet(f"{out}/responses")
-    return outbox.join(spark.read.parquet(f"{out}/responses").drop("idempotency_key"), "change_id").select(
-        "change_id", "list_name", "item_id", "method", "x_http_method", "path", "idempotency_key",
-        "status", F.col("sent_at"),
-    )
+    if send is not None:
+        send_requests(outbox, send).write.parquet(f"{out}/responses")
+    return outbox

@@ -134,14 +134,17 @@ def upsert_entity(
     warehouse_root: str,
     entity: str,
     run_ts: Column | None = None,
+    batches: DataFrame | None = None,
 ) -> DataFrame:
-    """Upsert one entity's export records into its warehouse table.
+    """Upsert one entity's export records into its warehouse table; with ``batches``, only those source files' records.
 
     The merged table is written as a new version; readers switch to it only
     after the write committed.  Returns the new version as users see it.
     """
     layout = WarehouseLayout(warehouse_root)
     records = read_records(spark, source_dir, entity)
+    if batches is not None:
+        records = records.join(batches.select("source_file").distinct(), "source_file", "left_semi")
     exports = read_table(spark, source_dir, "exports")
     incoming = W.current_rows(records, exports, entity, run_ts)
     target = T.read_current(spark, layout.table(entity))
@@ -191,7 +194,7 @@ def append_load_history(spark: SparkSession, rows: DataFrame, history_dir: str)
 
     A rerun or a restart after a failure therefore adds no second row.
     """
-    if T.path_exists(spark, history_dir):
+    if T.path_exists(spark, f"{history_dir}/_SUCCESS"):  # a first write that failed leaves none
         existing = spark.read.parquet(history_dir).select("source_file", "entity")
         rows = rows.join(existing, ["source_file", "entity"], "left_anti")
     T.append(rows, history_dir)
@@ -245,6 +248,10 @@ UNION ALL SELECT 'total', CAST(sum(row_count) AS BIGINT) FROM c
 # --- staging -----------------------------------------------------------------
 
 
+#: Staged files written for each export day and entity, at most.
+FILES_PER_DAY = 8
+
+
 def stage_batches(
     spark: SparkSession, source_dir: str, staging_root: str
 ) -> DataFrame:
@@ -262,8 +269,10 @@ def stage_batches(
         records = read_records(spark, source_dir, entity)
         rows = S.enriched_batch_rows(records, entity)
         staged = rows.join(day, rows["source_file"] == day["file_name"], "inner").drop("file_name")
+        salt = F.pmod(F.xxhash64("source_file"), F.lit(FILES_PER_DAY))
         (
-            staged.write.mode("overwrite")
+            staged.repartition("export_day", salt)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("export_day")
             .parquet(f"{staging_root}/{entity}")
@@ -300,21 +309,26 @@ def quality_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.quality_rollup(batch_report(spark, source_dir))
 
 
-def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Score batches; load only passing ones; write held-back batch records aside."""
-    run = new_run_dir(spark, "quality_gate")
-    gate = S.quality_gate(batch_report(spark, source_dir))
-    gate.write.parquet(f"{run}/gate")
-    gate = spark.read.parquet(f"{run}/gate")
+def load_passing_batches(
+    spark: SparkSession, source_dir: str, warehouse_root: str, threshold: float = 0.95
+) -> DataFrame:
+    """Score all batches, upsert the records of passing ones, and write the others to ``held_back``; returns the verdicts."""
+    S.quality_gate(batch_report(spark, source_dir), threshold).write.parquet(f"{warehouse_root}/gate")
+    gate = spark.read.parquet(f"{warehouse_root}/gate")
     for entity in ENTITIES:
+        verdicts = gate.filter(F.col("entity") == entity)
+        upsert_entity(spark, source_dir, warehouse_root, entity, batches=verdicts.filter("passed"))
         rows = S.enriched_batch_rows(read_records(spark, source_dir, entity), entity)
-        verdict = gate.filter(F.col("entity") == entity).select("source_file", "passed")
-        marked = rows.join(verdict, "source_file", "inner")
-        marked.filter("passed").drop("passed").write.parquet(f"{run}/passed/{entity}")
-        marked.filter("NOT passed").drop("passed").write.parquet(f"{run}/held_back/{entity}")
+        held_back = rows.join(verdicts.filter("NOT passed").select("source_file"), "source_file", "left_semi")
+        held_back.write.parquet(f"{warehouse_root}/held_back/{entity}")
     return gate
 
 
+def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load a fresh warehouse from the batches that pass the quality gate; return every batch's verdict."""
+    return load_passing_batches(spark, source_dir, new_run_dir(spark, "quality_gate"))
+
+
 def route_by_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Route each batch by score and write its records under the route."""
     run = new_run_dir(spark, "routes")

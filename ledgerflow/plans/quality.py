@@ -75,16 +75,17 @@ FROM feedback_records
 
 
 def outliers_iqr(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Q.outliers_iqr(_feedback(spark, source_dir), FEEDBACK_RAW)
+    counted = Q.outliers_iqr(_feedback(spark, source_dir), FEEDBACK_RAW)
+    return counted.withColumn("issue", F.col("outlier_count") > 0)
 
 
 _IQR = """(SELECT q1, q3, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper FROM
   (SELECT quantile_cont(rating, 0.25) AS q1, quantile_cont(rating, 0.75) AS q3 FROM feedback_records))"""
 
 OUTLIERS_IQR_SQL = f"""
-SELECT 'rating' AS column_name, q1, q3, lower, upper,
+SELECT *, outlier_count > 0 AS issue FROM (SELECT 'rating' AS column_name, q1, q3, lower, upper,
   CAST((SELECT count(*) FROM feedback_records WHERE rating < lower OR rating > upper) AS BIGINT) AS outlier_count
-FROM {_IQR}
+  FROM {_IQR})
 """
 
 

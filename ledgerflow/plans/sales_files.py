@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.cleaning import lower_strip_columns, nullify_sentinels
@@ -19,6 +19,16 @@ from ledgerflow.sources.workspace import new_run_dir
 SALES_VALUES = ["date", "category", "amount", "product"]
 
 
+def mean_cents(total: str, count: str) -> Column:
+    """Mean of amounts in cents, rounded half to even once: whole cents, and the exact rest compared with one half."""
+    micro = F.expr(f"CAST(abs({total}) * 1000000 AS decimal(38,0))")
+    unit = (F.col(count) * 10_000).cast("decimal(38,0)")
+    whole = F.floor((micro - micro % unit) / unit)
+    twice = (micro % unit) * 2
+    up = (twice > unit) | ((twice == unit) & (whole % 2 == 1))
+    return (whole + up.cast("int")).cast("double") * F.when(F.col(total) < 0, -1).otherwise(1)
+
+
 def summarize_sales(entries: DataFrame, top: int = 3) -> DataFrame:
     """Per file: transactions, exact total and mean amount, top categories by line count.
 
@@ -44,7 +54,7 @@ def summarize_sales(entries: DataFrame, top: int = 3) -> DataFrame:
     out = totals.join(wide, "file_name", "left")
     cols = ["file_name", F.col("total_transactions").cast("bigint").alias("total_transactions"),
             F.coalesce(F.bround(F.col("_sum"), 2), F.lit(0)).cast("double").alias("total_revenue"),
-            F.coalesce(F.bround(F.col("_sum") / F.col("_n"), 2), F.lit(0)).cast("double").alias("average_sale")]
+            F.coalesce(mean_cents("_sum", "_n") / 100, F.lit(0.0)).alias("average_sale")]
     for i in range(1, top + 1):
         cols += [f"top_category_{i}", f"top_count_{i}"]
     return out.select(*cols)

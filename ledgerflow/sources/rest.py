@@ -21,20 +21,28 @@ RESPONSE_SCHEMA = "endpoint string, page int, url string, status int, body strin
 
 def page_requests(
     endpoints: DataFrame,
-    max_pages: int,
+    max_pages: int | None = None,
     page_param: str = "page",
     page_size: int | None = 100,
     page_size_param: str | None = None,
     filters: dict[str, str] | None = None,
 ) -> DataFrame:
-    """One request row per endpoint and page 1..max_pages, with the query string built."""
+    """One request row per endpoint and page, with the query string built.
+
+    Pages run from 1 to ``max_pages`` or the endpoint's own ``last_page``, whichever is given and smaller.
+    """
+    limits = [F.col("last_page")] if "last_page" in endpoints.columns else []
+    limits += [F.lit(max_pages)] if max_pages is not None else []
+    if not limits:
+        raise ValueError("give max_pages or endpoints with a last_page")
+    last = F.least(*limits) if len(limits) > 1 else limits[0]
     params = dict(filters or {})
     if page_size_param and page_size:
         params[page_size_param] = str(page_size)
     extra = ("&" + urlencode(params)) if params else ""
     sep = F.when(F.col("endpoint").contains("?"), F.lit("&")).otherwise(F.lit("?"))
     return endpoints.select(
-        "endpoint", F.explode(F.sequence(F.lit(1), F.lit(max_pages))).alias("page")
+        "endpoint", F.explode(F.sequence(F.lit(1), F.greatest(last.cast("int"), F.lit(1)))).alias("page")
     ).withColumn(
         "url", F.concat(F.col("endpoint"), sep, F.lit(f"{page_param}="), F.col("page").cast("string"), F.lit(extra))
     )
