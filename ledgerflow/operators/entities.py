@@ -49,9 +49,25 @@ HIGH_VALUE_AMOUNT = 100_000
 HEALTH_SCORES = {"In Stock": 100, "Low Stock": 50, "On Order": 25}
 
 
+#: Names of files with copies that are fetched and used as a filter; where there are more, all rows are compared.
+MOST_COPIED_FILES = 10_000
+
+
 def drop_copies(df: DataFrame) -> DataFrame:
-    """Keep one row per (source_file, record_no): a file landed twice repeats its rows."""
-    return df.dropDuplicates(RECORD_KEY)
+    """Keep one row per (source_file, record_no): a file landed twice repeats its rows.
+
+    A first job looks at these two columns only and names the files with copies.  The rows of all other files pass
+    without a shuffle.
+    """
+    copied = df.groupBy(*RECORD_KEY).count().where("count > 1").select("source_file").distinct()
+    names = [row[0] for row in copied.limit(MOST_COPIED_FILES + 1).collect()]
+    if not names:
+        return df
+    if len(names) > MOST_COPIED_FILES:
+        return df.dropDuplicates(RECORD_KEY)
+    # Rows without a file name are compared as well.
+    in_copied = F.coalesce(F.col("source_file").isin([n for n in names if n is not None]), F.lit(True))
+    return df.where(~in_copied).unionByName(df.where(in_copied).dropDuplicates(RECORD_KEY))
 
 
 def _flag(pred: Column) -> Column:

@@ -128,6 +128,12 @@ FROM (SELECT DISTINCT ON (source_file, record_no) * FROM inventory_records)
 # --- warehouse tables --------------------------------------------------------
 
 
+def merge_rows(spark: SparkSession, incoming: DataFrame, table_dir: str, entity: str) -> DataFrame:
+    """Upsert conformed rows into a warehouse table, written as a new version; returns it as users see it."""
+    path = T.write_new_version(W.upsert(T.read_current(spark, table_dir), incoming, entity), table_dir)
+    return W.public_columns(spark.read.parquet(path), entity)
+
+
 def upsert_entity(
     spark: SparkSession,
     source_dir: str,
@@ -147,9 +153,7 @@ def upsert_entity(
         records = records.join(batches.select("source_file").distinct(), "source_file", "left_semi")
     exports = read_table(spark, source_dir, "exports")
     incoming = W.current_rows(records, exports, entity, run_ts)
-    target = T.read_current(spark, layout.table(entity))
-    path = T.write_new_version(W.upsert(target, incoming, entity), layout.table(entity))
-    return W.public_columns(spark.read.parquet(path), entity)
+    return merge_rows(spark, incoming, layout.table(entity), entity)
 
 
 def warehouse_opportunities(spark: SparkSession, source_dir: str) -> DataFrame:

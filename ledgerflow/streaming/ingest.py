@@ -15,44 +15,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerflow.operators import reports as R
 from ledgerflow.operators import warehouse as W
 from ledgerflow.sources import tablestore as TS
-from ledgerflow.sources.landed import ENTITY_TABLES
-
-_S, _I, _D, _B = T.StringType(), T.IntegerType(), T.DoubleType(), T.BooleanType()
-
-
-def _schema(fields: list[tuple[str, T.DataType]]) -> T.StructType:
-    return T.StructType([T.StructField(n, t, True) for n, t in fields])
-
-
-RECORD_SCHEMAS = {
-    "opportunities": _schema(
-        [("opportunity_id", _S), ("name", _S), ("customer", _S), ("product", _S), ("amount", _D),
-         ("probability", _I), ("stage", _S), ("region", _S), ("sales_rep", _S), ("created_date", _S),
-         ("close_date", _S), ("actual_revenue", _D), ("notes", _S), ("last_modified", _S),
-         ("source_file", _S), ("record_no", _I)]
-    ),
-    "feedback": _schema(
-        [("feedback_id", _S), ("customer", _S), ("feedback_type", _S), ("rating", _D), ("comment", _S),
-         ("submitted_date", _S), ("responded", _B), ("response_days", _S), ("source", _S),
-         ("source_file", _S), ("record_no", _I)]
-    ),
-    "inventory": _schema(
-        [("item_id", _S), ("sku", _S), ("product", _S), ("category", _S), ("quantity", _I), ("status", _S),
-         ("location", _S), ("reorder_point", _I), ("unit_cost", _D), ("unit_price", _D),
-         ("last_updated", _S), ("supplier", _S), ("lead_time_days", _I), ("source_file", _S),
-         ("record_no", _I)]
-    ),
-}
-EXPORTS_SCHEMA = _schema(
-    [("file_name", _S), ("export_date", _S), ("export_timestamp", _S), ("source_system", _S),
-     ("environment", _S),
-     ("record_counts", _schema([("opportunities", _I), ("feedback", _I), ("inventory", _I)]))]
-)
+from ledgerflow.sources.landed import ENTITY_TABLES, EXPORTS_SCHEMA, RECORD_SCHEMAS
 
 
 def _table_dir(warehouse_root: str, entity: str) -> str:
