@@ -1,9 +1,7 @@
 """Following next-link chains across stored pages.
 
-Each endpoint's chain is walked one hop per round for all endpoints at once:
-the frontier (one row per unfinished chain) is joined to the page index, and
-finished chains leave the frontier.  Rounds equal the longest chain; the
-frontier is checkpointed every few rounds to keep plans short.
+Chains are walked by pointer doubling: after round k every page knows the page 2^k links on, and every endpoint the
+pages that its first 2^(k+1) links reach.  A chain of a thousand pages takes ten rounds.
 """
 
 from __future__ import annotations
@@ -11,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_CHECKPOINT_EVERY = 5
+from ledgerflow.sources.workspace import shared_dir
 
 
 def page_index(pages: DataFrame) -> DataFrame:
@@ -32,55 +30,33 @@ def page_index(pages: DataFrame) -> DataFrame:
 def follow_chains(pages: DataFrame) -> DataFrame:
     """One row per endpoint whose page 1 is JSON with a ``results`` key:
     pages reached, last page, records summed over visited pages, end reason."""
-    idx = page_index(pages).cache()
-    frontier = idx.filter((F.col("page") == 1) & F.col("has_results")).select(
-        "endpoint",
-        F.col("page").alias("cur"),
-        F.array(F.col("page")).alias("visited"),
-        F.col("n").cast("bigint").alias("records"),
-    )
-    finished = []
-    rounds = 0
+    shared_dir(pages.sparkSession)
+    index = page_index(pages).checkpoint()
+    good = index.where("status = 200").select("endpoint", F.col("page").alias("next_page"))
+    jumps = index.join(good, ["endpoint", "next_page"]).select("endpoint", "page", F.col("next_page").alias("far")).checkpoint()
+    reached = index.where("page = 1 AND has_results").select("endpoint", "page", F.lit(0).cast("long").alias("place"))
+    size, step = reached.count(), 1
     while True:
-        here = frontier.join(
-            idx.select("endpoint", F.col("page").alias("cur"), "next_page", "has_link"),
-            ["endpoint", "cur"], "left",
-        )
-        target = idx.select(
-            "endpoint", F.col("page").alias("next_page"), F.col("status").alias("t_status"), F.col("n").alias("t_n")
-        )
-        step = here.join(target, ["endpoint", "next_page"], "left").withColumn(
-            "end_reason",
-            F.when(~F.coalesce(F.col("has_link"), F.lit(False)), F.lit("end"))
-            .when(F.col("next_page").isNull() | F.col("t_status").isNull(), F.lit("missing"))
-            .when(F.col("t_status") != 200, F.lit("error"))
-            .when(F.array_contains("visited", F.col("next_page")), F.lit("cycle")),
-        )
-        rounds += 1
-        if rounds % _CHECKPOINT_EVERY == 0:
-            step = step.checkpoint()
-        else:
-            step = step.cache()
-        done = step.filter(F.col("end_reason").isNotNull()).select(
-            "endpoint",
-            F.size("visited").alias("pages_reached"),
-            F.col("cur").alias("last_page"),
-            "records",
-            "end_reason",
-        )
-        finished.append(done)
-        frontier = step.filter(F.col("end_reason").isNull()).select(
-            "endpoint",
-            F.col("next_page").alias("cur"),
-            F.concat("visited", F.array("next_page")).alias("visited"),
-            (F.col("records") + F.col("t_n")).alias("records"),
-        )
-        if frontier.isEmpty():
+        onward = reached.join(jumps, ["endpoint", "page"]).select("endpoint", F.col("far").alias("page"), (F.col("place") + step).alias("place"))
+        # A page of a circle comes again further on; its first place counts.
+        reached = reached.unionByName(onward).groupBy("endpoint", "page").agg(F.min("place").alias("place")).checkpoint()
+        before, size = size, reached.count()
+        if size == before:
             break
-    out = finished[0]
-    for d in finished[1:]:
-        out = out.unionByName(d)
-    return out.select(
-        "endpoint", F.col("pages_reached").cast("int"), F.col("last_page").cast("int"),
-        F.col("records").cast("bigint"), "end_reason",
+        ahead = jumps.select("endpoint", F.col("page").alias("far"), F.col("far").alias("further"))
+        jumps = jumps.join(ahead, ["endpoint", "far"]).select("endpoint", "page", F.col("further").alias("far")).checkpoint()
+        step *= 2
+    walked = reached.join(index, ["endpoint", "page"]).groupBy("endpoint").agg(
+        F.count("*").cast("int").alias("pages_reached"),
+        F.max(F.struct("place", "page", "has_link", "next_page")).alias("last"),
+        F.sum("n").cast("bigint").alias("records"),
+    )
+    target = index.select("endpoint", F.col("page").alias("target"), "status")
+    ends = walked.join(target, (walked["endpoint"] == target["endpoint"]) & (F.col("last.next_page") == F.col("target")), "left")
+    reason = (
+        F.when(~F.col("last.has_link"), "end")
+        .when(F.col("status").isNull(), "missing")
+        .when(F.col("status") != 200, "error")
+        .otherwise("cycle")
     )
+    return ends.select(walked["endpoint"], "pages_reached", F.col("last.page").cast("int").alias("last_page"), "records", reason.alias("end_reason"))

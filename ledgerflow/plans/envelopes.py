@@ -12,6 +12,7 @@ from ledgerflow.operators import envelopes as V
 from ledgerflow.operators import staging as S
 from ledgerflow.operators import warehouse as W
 from ledgerflow.plans import loading as L
+from ledgerflow.sources import keyedtable as K
 from ledgerflow.sources import tablestore as T
 from ledgerflow.sources.landed import ENTITY_TABLES, read_records, read_table
 from ledgerflow.sources.workspace import new_run_dir
@@ -53,7 +54,7 @@ def load_envelopes(spark: SparkSession, files: DataFrame, warehouse_root: str) -
     verdicts = []
     for entity in L.ENTITIES:
         L.upsert_entity(spark, landed, warehouse_root, entity)
-        current = T.read_current(spark, layout.table(entity)).groupBy(F.col("_source_file").alias("source_file")).agg(F.count("*").alias("current"))
+        current = K.read_rows(spark, layout.table(entity)).groupBy(F.col("_source_file").alias("source_file")).agg(F.count("*").alias("current"))
         refused = read_records(spark, landed, entity).groupBy("source_file").agg(F.count(W.reject_reason(entity)).alias("rejected"))
         verdicts.append(refused.join(current, "source_file", "left").select(F.lit(entity).alias("entity"), "source_file", "rejected", F.coalesce("current", F.lit(0)).alias("current")))
     L.append_load_history(spark, L.history_rows(spark, landed), layout.load_history)

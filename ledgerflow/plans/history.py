@@ -59,10 +59,10 @@ WITH {_FILES}, snapshots AS (
   FROM inventory_records LEFT JOIN files ON source_file = file_name
   WHERE ({INV_REJECT}) IS NULL AND quantity IS NOT NULL AND {ts('last_updated')} IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY item_id, seen ORDER BY exported DESC NULLS LAST, source_file DESC, record_no DESC) = 1),
-runs AS (SELECT *, count(*) FILTER (WHERE NOT gone) OVER (PARTITION BY item_id ORDER BY seen) AS run FROM snapshots),
-grouped AS (SELECT item_id, run, min(seen) AS started, count(*) AS snapshots, arg_min(coalesce(product, chr(0)), seen) AS product,
-  arg_min(coalesce(location, chr(0)), seen) AS location FROM runs WHERE gone GROUP BY 1, 2)
-SELECT g.item_id, started, (SELECT min(seen) FROM snapshots s WHERE s.item_id = g.item_id AND NOT gone AND seen > started) AS restocked,
-  snapshots, CAST(floor(date_diff('microsecond', started, restocked) / 86400000000.0) AS BIGINT) AS days_out,
-  nullif(product, chr(0)) AS product, nullif(location, chr(0)) AS location FROM grouped g
+runs AS (SELECT *, count(*) FILTER (WHERE NOT gone) OVER (PARTITION BY item_id ORDER BY seen) AS run,
+  min(CASE WHEN NOT gone THEN seen END) OVER (PARTITION BY item_id ORDER BY seen ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS restocked FROM snapshots),
+starts AS (SELECT *, count(*) OVER (PARTITION BY item_id, run) AS snapshots FROM runs WHERE gone
+  QUALIFY row_number() OVER (PARTITION BY item_id, run ORDER BY seen) = 1)
+SELECT item_id, seen AS started, restocked, snapshots, CAST(floor(date_diff('microsecond', seen, restocked) / 86400000000.0) AS BIGINT) AS days_out,
+  product, location FROM starts
 """

@@ -30,6 +30,7 @@ from ledgerflow.plans.sqlparts import (
     xavg,
     xsum,
 )
+from ledgerflow.sources import keyedtable as K
 from ledgerflow.sources import tablestore as T
 from ledgerflow.sources.landed import read_records, read_table
 from ledgerflow.sources.workspace import new_run_dir
@@ -129,9 +130,9 @@ FROM (SELECT DISTINCT ON (source_file, record_no) * FROM inventory_records)
 
 
 def merge_rows(spark: SparkSession, incoming: DataFrame, table_dir: str, entity: str) -> DataFrame:
-    """Upsert conformed rows into a warehouse table, written as a new version; returns it as users see it."""
-    path = T.write_new_version(W.upsert(T.read_current(spark, table_dir), incoming, entity), table_dir)
-    return W.public_columns(spark.read.parquet(path), entity)
+    """Upsert conformed rows into a warehouse table; returns it as users see it."""
+    K.merge(incoming, table_dir, E.ENTITY_KEYS[entity], lambda stored, new: W.upsert(stored, new, entity))
+    return W.public_columns(K.read_rows(spark, table_dir), entity)
 
 
 def upsert_entity(
@@ -144,8 +145,8 @@ def upsert_entity(
 ) -> DataFrame:
     """Upsert one entity's export records into its warehouse table; with ``batches``, only those source files' records.
 
-    The merged table is written as a new version; readers switch to it only
-    after the write committed.  Returns the new version as users see it.
+    Only the buckets that hold incoming keys are written; readers switch to
+    them after the write committed.  Returns the table as users see it.
     """
     layout = WarehouseLayout(warehouse_root)
     records = read_records(spark, source_dir, entity)

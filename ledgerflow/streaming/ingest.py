@@ -3,8 +3,8 @@
 Each entity's records folder is read as a file stream with a fixed schema;
 ``trigger(availableNow=True)`` processes whatever has landed and stops, and
 the checkpoint remembers finished files, so a restart reprocesses none.
-Every micro-batch upserts into the warehouse table (new version, switched to
-after success) and appends load history for files not logged before, so a
+Every micro-batch upserts into the buckets of the warehouse table that hold its
+keys and appends load history for files not logged before, so a
 replayed micro-batch changes nothing.  Export files must land in the
 ``exports`` folder before their records.
 """
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import reports as R
 from ledgerflow.operators import warehouse as W
+from ledgerflow.operators.entities import ENTITY_KEYS
+from ledgerflow.sources import keyedtable as K
 from ledgerflow.sources import tablestore as TS
 from ledgerflow.sources.landed import ENTITY_TABLES, EXPORTS_SCHEMA, RECORD_SCHEMAS
 
@@ -31,8 +33,7 @@ def _upsert_batch(spark: SparkSession, batch: DataFrame, landing_dir: str, wareh
     exports = spark.read.schema(EXPORTS_SCHEMA).parquet(f"{landing_dir}/exports")
     incoming = W.current_rows(batch, exports, entity, run_ts)
     table_dir = _table_dir(warehouse_root, entity)
-    target = TS.read_current(spark, table_dir)
-    TS.write_new_version(W.upsert(target, incoming, entity), table_dir)
+    K.merge(incoming, table_dir, ENTITY_KEYS[entity], lambda stored, new: W.upsert(stored, new, entity))
     # Each entity appends to its own partition folder of the history table, so
     # the entity streams never write into the same folder at once.
     history_dir = f"{warehouse_root}/load_history/entity={entity}"
@@ -44,7 +45,7 @@ def _upsert_batch(spark: SparkSession, batch: DataFrame, landing_dir: str, wareh
 
 
 def _satisfaction_report(spark: SparkSession, warehouse_root: str) -> None:
-    current = TS.read_current(spark, _table_dir(warehouse_root, "feedback"))
+    current = K.read_rows(spark, _table_dir(warehouse_root, "feedback"))
     if current is not None:
         TS.write_new_version(R.customer_satisfaction(current), f"{warehouse_root}/satisfaction")
 
@@ -82,7 +83,7 @@ def ingest_exports(
 
 
 def current_table(spark: SparkSession, warehouse_root: str, entity: str) -> DataFrame | None:
-    return TS.read_current(spark, _table_dir(warehouse_root, entity))
+    return K.read_rows(spark, _table_dir(warehouse_root, entity))
 
 
 def current_opportunity_versions(spark: SparkSession, warehouse_root: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import warehouse as W
 from ledgerflow.plans import loading
+from ledgerflow.sources import keyedtable
 from ledgerflow.sources import tablestore as T
 from tests.test_functions import OPP_SCHEMA
 
@@ -19,12 +20,12 @@ def test_daily_load_rerun_changes_nothing(spark, small_dir):
     root = _fresh()
     first = loading.run_daily_load(spark, small_dir, root).collect()
     layout = loading.WarehouseLayout(root)
-    tables = {e: T.read_current(spark, layout.table(e)).drop("loaded_at").collect() for e in loading.ENTITIES}
+    tables = {e: keyedtable.read_rows(spark, layout.table(e)).collect() for e in loading.ENTITIES}
     history = spark.read.parquet(layout.load_history).count()
     second = loading.run_daily_load(spark, small_dir, root).collect()
     assert sorted(map(tuple, first), key=str) == sorted(map(tuple, second), key=str)
     for e in loading.ENTITIES:
-        again = T.read_current(spark, layout.table(e)).drop("loaded_at").collect()
+        again = keyedtable.read_rows(spark, layout.table(e)).collect()
         assert sorted(map(tuple, again), key=str) == sorted(map(tuple, tables[e]), key=str)
     assert spark.read.parquet(layout.load_history).count() == history
     # accepted + rejected = distinct records
@@ -80,3 +81,19 @@ def test_versions_switch_only_after_success(spark):
     T.write_new_version(spark.range(5), table)
     assert T.read_current(spark, table).count() == 5
     assert T.current_version_path(spark, table).endswith("v=000002")
+
+
+def test_a_small_load_rewrites_only_its_buckets(spark, tmp_path):
+    table = str(tmp_path)
+
+    def combine(stored, new):
+        return new if stored is None else stored.join(new, "id", "left_anti").unionByName(new)
+
+    assert len(keyedtable.merge(spark.range(200).selectExpr("id", "'old' AS state"), table, "id", combine, buckets=8)) == 8
+    before = T.read_current(spark, table).select("bucket", "folder").collect()
+    written = keyedtable.merge(spark.createDataFrame([(5, "new"), (1000, "new")], "id long, state string"), table, "id", combine)
+    changed = {a["bucket"] for a, b in zip(sorted(before), sorted(T.read_current(spark, table).select("bucket", "folder").collect()), strict=True) if a != b}
+    assert changed == set(written) and 1 <= len(written) <= 2
+    rows = {r.id: r.state for r in keyedtable.read_rows(spark, table).collect()}
+    assert rows == dict.fromkeys(range(200), "old") | {5: "new", 1000: "new"}
+    assert keyedtable.merge(spark.createDataFrame([], "id long, state string"), table, "id", combine) == []
