@@ -93,3 +93,8 @@ def test_next_chain_reasons(spark):
     out = {r.endpoint: (r.pages_reached, r.last_page, r.records, r.end_reason) for r in C.follow_chains(_pages(spark, rows)).collect()}
     assert out == {"/e/end": (2, 2, 4, "end"), "/e/miss": (1, 1, 2, "missing"),
                    "/e/err": (1, 1, 2, "error"), "/e/cyc": (2, 2, 4, "cycle")}
+
+
+def test_a_long_chain_that_runs_into_a_circle(spark):
+    rows = [("/e/long", n, 200, json.dumps({"results": [1], "next": f"/e/long?page={n + 1 if n < 300 else 200}"})) for n in range(1, 301)]
+    assert [tuple(r) for r in C.follow_chains(_pages(spark, rows)).collect()] == [("/e/long", 300, 300, 300, "cycle")]
