@@ -1,13 +1,13 @@
 """Language-model scores: a Katz backoff model over words, learned from and applied to the corpus on Spark.
 
-Counts live in packed tables that are dealt into parts by a hash of the word or word pair; documents send the words and
-pairs they ask about to the same parts and get sums back.  No table of the corpus reaches the driver but the most frequent
-words, whose number is a parameter of the model.
+Every word and every word pair of the training texts is counted.  The counts live in packed tables that are dealt into
+parts by a hash; documents send the words and pairs they ask about to the same parts and get sums back.  The most
+frequent words are also handed to every task, which saves asking for them; this changes no result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,117 +19,93 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.textarrays import column_slices, mix, span_hashes, words
 from ledgerflow.sources.workspace import shared_dir
 
-#: Words that take part in word pairs, the most frequent first.  All rarer words share one place in pairs, and within it
-#: each keeps a probability of its own by its count.
-VOCABULARY = 65_535
-RARE = VOCABULARY
+#: How many of the most frequent words every task holds.
+COMMON = 65_535
 
-#: Parts into which word and pair tables are dealt.
+#: Tables are dealt into this many parts, or more so that each part serves at most ``PART_BYTES`` of training text.
 PARTS = 32
+PART_BYTES = 256 << 20
 
 #: Counts up to this are discounted by Good-Turing; larger ones are reliable as they are.
 RELIABLE = 5
 
+#: Word fingerprints have their top bit set; smaller codes are places in the list of common words.
+WORD_BIT = np.uint64(1 << 63)
+
 #: Stands for the end of a text, which also serves as the word before the next text's first.
-TEXT_END = np.uint64(0xE5D0FE57)
+TEXT_END = np.uint64(0xE5D0FE57) | WORD_BIT
 
 #: A worker hands its counts on when it holds this many distinct keys.
-HELD = 2_000_000
-
-TABLE = pa.schema([("part", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
-TABLE_SQL = "part int, keys binary, counts binary"
+HELD = 1_500_000
 
+# Rows that travel between tasks.  Tables sort before the questions that they answer.
+_WORDS, _CONTEXTS, _PAIRS, _ASK_WORDS, _ASK_PAIRS, _ASK_BEFORE, _ASK_AFTER, _SUMS = range(8)
+_ROW = pa.schema(
+    [("part", pa.int32()), ("kind", pa.int32()), ("block", pa.int64()), ("ids", pa.list_(pa.int64())), *((c, pa.binary()) for c in "abcd")]
+)
+_ROW_SQL = "part int, kind int, block long, ids array<long>, a binary, b binary, c binary, d binary"
 
-def _totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct sorted keys with their summed counts."""
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order]
-    firsts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, np.int64)
-    return keys[firsts], np.add.reduceat(counts, firsts) if len(keys) else counts
+_ZSTD = pa.Codec("zstd", compression_level=1)
 
 
-def _part_of(keys: np.ndarray) -> np.ndarray:
-    return (mix(keys.astype(np.uint64) + np.uint64(77)) % np.uint64(PARTS)).astype(np.int64)
+def pack(values: np.ndarray) -> bytes:
+    """Compress numbers byte plane by byte plane, so that small ones take little room."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T)
+    return len(values).to_bytes(8, "little") + _ZSTD.compress(planes, asbytes=True)
 
 
-def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Fingerprints of all words with A-Z folded, an end after each text, and the row of each token."""
-    starts, ends, bounds = words(data, offsets)
-    rows = np.arange(len(offsets) - 1)
-    codes = np.insert(span_hashes(data, starts, ends, lower=True), bounds[1:], TEXT_END)
-    return codes, np.repeat(rows, np.diff(bounds) + 1)
+def unpack(packed: bytes, kind: type) -> np.ndarray:
+    """The numbers that ``pack`` was given."""
+    n, width = int.from_bytes(packed[:8], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(_ZSTD.decompress(packed[8:], n * width), np.uint8) if n else np.zeros(0, np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, n).T).view(kind).ravel()
 
 
-def _tally(keys_of: Callable[[np.ndarray], np.ndarray], kind: type):
-    """Count keys of the texts' tokens, pre-summed within each task, as rows of packed parts."""
+def _rows(rows: list[dict]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist(rows, _ROW)
 
-    def pack(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        keys, counts = _totals(*(np.concatenate(x) for x in zip(*held, strict=True)))
-        part = _part_of(keys)
-        for p in np.unique(part):
-            own = part == p
-            row = {"part": int(p), "keys": keys[own].tobytes(), "counts": counts[own].astype(np.int64).tobytes()}
-            yield pa.RecordBatch.from_pylist([row], TABLE)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-        for batch in batches:
-            for _, _, data, offsets in column_slices(batch.column("text")):
-                found, counts = np.unique(keys_of(tokens(data, offsets)[0]), return_counts=True)
-                held.append((found.astype(kind), counts))
-                if sum(len(k) for k, _ in held) > HELD:
-                    yield from pack(held)
-                    held = []
-        if held:
-            yield from pack(held)
+def _firsts(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
+    return np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1]))) if len(ordered) else np.zeros(0, np.int64)
 
-    return run
 
+def _totals(held: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """Merge tables of keys, counts and fields that depend on the key: distinct sorted keys with summed counts."""
+    keys, counts, *fields = (np.concatenate(x) for x in zip(*held, strict=True))
+    order = np.argsort(keys, kind="stable")
+    firsts = _firsts(keys[order])
+    counts = np.add.reduceat(counts[order], firsts) if len(keys) else counts
+    return keys[order[firsts]], counts, *(x[order[firsts]] for x in fields)
 
-def _merge(kind: type):
-    """Sum the packed counts of each part; the rows come sorted by part."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, held = None, []
+def _part_of(keys: np.ndarray, parts: int) -> np.ndarray:
+    return (mix(keys + np.uint64(77)) % np.uint64(parts)).astype(np.int64)
 
-        def done() -> pa.RecordBatch:
-            keys, counts = _totals(*(np.concatenate(x) for x in zip(*held, strict=True)))
-            return pa.RecordBatch.from_pylist([{"part": part, "keys": keys.tobytes(), "counts": counts.tobytes()}], TABLE)
 
-        for batch in batches:
-            for row in batch.to_pylist():
-                if row["part"] != part and held:
-                    yield done()
-                    held = []
-                part = row["part"]
-                held.append((np.frombuffer(row["keys"], kind), np.frombuffer(row["counts"], np.int64)))
-                if sum(len(k) for k, _ in held) > 2 * HELD:
-                    held = [_totals(*(np.concatenate(x) for x in zip(*held, strict=True)))]
-        if held:
-            yield done()
+def _pair_keys(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    return mix(mix(before + np.uint64(0x9E3779B97F4A7C15)) + after)
 
-    return run
 
+def _part_of_pair(keys: np.ndarray, after: np.ndarray, parts: int) -> np.ndarray:
+    """Pairs go where the second word's count is kept; those with a common one, of which there are many, go anywhere."""
+    return _part_of(np.where(after < WORD_BIT, keys, after), parts)
 
-def _count_table(texts: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray], kind: type) -> DataFrame:
-    counted = texts.mapInArrow(_tally(keys_of, kind), TABLE_SQL)
-    return counted.repartition(PARTS, "part").sortWithinPartitions("part").mapInArrow(_merge(kind), TABLE_SQL).checkpoint()
 
+def _look_up(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray, missing: float = 0) -> np.ndarray:
+    names, values = table
+    if not len(names):
+        return np.full(len(keys), missing)
+    at = np.minimum(np.searchsorted(names, keys), len(names) - 1)
+    return np.where(names[at] == keys, values[at], missing)
 
-def _count_of_counts(table: DataFrame) -> tuple[int, int, np.ndarray]:
-    """Sum of all counts, number of keys, and how many keys have each count from 1 to RELIABLE + 1."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for raw in batch.column("counts"):
-                n = np.frombuffer(raw.as_buffer(), np.int64)
-                yield pa.RecordBatch.from_pydict(
-                    {"total": [int(n.sum())], "keys": [len(n)], "few": [np.bincount(n[n <= RELIABLE + 1], minlength=RELIABLE + 2).tolist()]}
-                )
 
-    sums = [F.sum("total"), F.sum("keys"), *(F.sum(F.col("few")[r]) for r in range(1, RELIABLE + 2))]
-    total, keys, *few = table.mapInArrow(run, "total long, keys long, few array<long>").agg(*sums).first()
-    return total or 0, keys or 0, np.array([n or 0 for n in few], dtype=np.float64)
+def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints of all words with A-Z folded, an end after each text, and the row of each token."""
+    starts, ends, bounds = words(data, offsets)
+    rows = np.arange(len(offsets) - 1)
+    codes = np.insert(span_hashes(data, starts, ends, lower=True) | WORD_BIT, bounds[1:], TEXT_END)
+    return codes, np.repeat(rows, np.diff(bounds) + 1)
 
 
 def good_turing(few: np.ndarray) -> np.ndarray:
@@ -150,104 +126,244 @@ def _discounted(counts: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return counts * factors[np.minimum(counts, RELIABLE + 1)]
 
 
+def _discounted(counts: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    return counts * factors[np.minimum(counts, RELIABLE + 1).astype(np.int64)]
+
+
 class Model(NamedTuple):
-    """What every task needs beside the tables; its size is bounded by ``VOCABULARY``."""
+    """What every task needs beside the tables; the arrays hold the common words."""
 
+    parts: int
     total: int  # training tokens
     types: int  # distinct training tokens
-    words: np.ndarray  # sorted fingerprints of the vocabulary
-    ids: np.ndarray  # their ids, by frequency
-    counts: np.ndarray  # training count by id, the last for all rare words together
-    single: np.ndarray  # probability by id without context
+    words: np.ndarray  # sorted fingerprints
+    counts: np.ndarray
+    freed: np.ndarray  # see ``train``
     word_factors: np.ndarray
     pair_factors: np.ndarray
     unseen: float  # probability of all words that training never saw
-    backoff: np.ndarray  # by id of the word before
-    seen_scale: np.ndarray  # likewise; above 1 only where every word has followed
 
-    def id_of(self, codes: np.ndarray) -> np.ndarray:
+    def codes(self, prints: np.ndarray) -> np.ndarray:
+        """Places of common words in ``words``; other fingerprints stay."""
         if not len(self.words):
-            return np.full(len(codes), RARE, np.int64)
-        at = np.minimum(np.searchsorted(self.words, codes), len(self.words) - 1)
-        return np.where(self.words[at] == codes, self.ids[at], RARE)
+            return prints
+        at = np.minimum(np.searchsorted(self.words, prints), len(self.words) - 1)
+        return np.where(self.words[at] == prints, at.astype(np.uint64), prints)
+
+    def single(self, counts: np.ndarray) -> np.ndarray:
+        """Probability without context of words with these counts."""
+        return np.where(counts > 0, _discounted(counts, self.word_factors) / (self.total + 0.5), self.unseen)
+
+    def base(self, counts: np.ndarray) -> np.ndarray:
+        return np.log10((counts + 0.1) / (self.total + 0.1 * (self.types + 1)))
+
 
-    def pairs(self, codes: np.ndarray) -> np.ndarray:
-        """Each token with the one before, as one number."""
-        ids = self.id_of(np.concatenate(([TEXT_END], codes)))
-        return (ids[:-1] << 16 | ids[1:]).astype(np.uint32)
+def _befores(codes: np.ndarray, end: np.ndarray) -> np.ndarray:
+    return np.concatenate((end, codes[:-1]))
 
 
-def _vocabulary(table: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _tally(parts: int, shared=None):
+    """Count the words of all texts, or with a shared model their word pairs, pre-summed within each task."""
+
+    def packed(held: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+        keys, counts, *pair = _totals(held)
+        part = _part_of_pair(keys, pair[1], parts) if pair else _part_of(keys, parts)
+        order = np.argsort(part, kind="stable")
+        cuts = np.searchsorted(part[order], np.arange(parts + 1))
+        for p in np.flatnonzero(np.diff(cuts)).tolist():
+            own = order[cuts[p] : cuts[p + 1]]
+            fields = (counts, *pair) if pair else (counts, keys)
+            yield _rows([{"part": p, "kind": _PAIRS if pair else _WORDS} | {c: pack(x[own]) for c, x in zip("abc", fields, strict=False)}])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, ...]] = []
         for batch in batches:
-            for keys, counts in zip(batch.column("keys"), batch.column("counts"), strict=True):
-                keys, counts = np.frombuffer(keys.as_buffer(), np.int64), np.frombuffer(counts.as_buffer(), np.int64)
-                best = np.lexsort((keys, -counts))[:VOCABULARY]
-                yield pa.RecordBatch.from_arrays([pa.array(keys[best]), pa.array(counts[best])], ["word", "n"])
+            for _, _, data, offsets in column_slices(batch.column("text")):
+                codes, pair = tokens(data, offsets)[0], ()
+                if shared is not None:
+                    codes = shared.value.codes(codes)
+                    pair = _befores(codes, shared.value.codes(np.array([TEXT_END]))), codes
+                    codes = _pair_keys(*pair)
+                found, at, counts = np.unique(codes, return_index=True, return_counts=True)
+                held.append((found, counts, *(x[at] for x in pair)))
+                if sum(len(x[0]) for x in held) > HELD:
+                    held = [_totals(held)]
+                    if len(held[0][0]) > HELD // 2:
+                        yield from packed(held)
+                        held = []
+        if held:
+            yield from packed(held)
+
+    return run
+
 
-    best = table.mapInArrow(run, "word long, n long").orderBy(F.desc("n"), "word").limit(VOCABULARY).toArrow()
-    return best["word"].to_numpy().astype(np.int64).view(np.uint64), best["n"].to_numpy().astype(np.int64)
+def _by_part(rows: DataFrame, parts: int) -> DataFrame:
+    return rows.repartitionById(parts, F.col("part")).sortWithinPartitions("part", "kind")
 
 
-def _context_sums(pairs: DataFrame, shared) -> np.ndarray:
-    """By word before: discounted count and context-free probability of all words seen after it, and their number."""
+def _merge_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum the word counts of each part."""
+    part, held = None, []
+
+    def done() -> pa.RecordBatch:
+        keys, counts = _totals(held)
+        return _rows([{"part": part, "kind": _WORDS, "a": pack(counts), "b": pack(keys)}])
+
+    for batch in batches:
+        for row in batch.to_pylist():
+            if row["part"] != part and held:
+                yield done()
+                held = []
+            part = row["part"]
+            held.append((unpack(row["b"], np.uint64), unpack(row["a"], np.int64)))
+            if len(held) > 1 and sum(len(x[0]) for x in held) > 2 * HELD:
+                held = [_totals(held)]
+    if held:
+        yield done()
+
+
+def _merge_pairs(shared):
+    """Sum the pair counts of each part, and sum up what follows each word there."""
+
+    def done(part: int, known: tuple, held: list) -> Iterator[pa.RecordBatch]:
+        model: Model = shared.value
+        keys, counts, before, after = _totals(held)
+        yield _rows([{"part": part, "kind": _PAIRS, "a": pack(counts), "b": pack(keys)}])
+        common = after < WORD_BIT
+        times = np.zeros(len(after), np.int64)
+        times[common] = model.counts[after[common].astype(np.int64)]
+        times[~common] = _look_up(known, after[~common])
+        order = np.argsort(before, kind="stable")
+        before, counts, chance = before[order], counts[order], model.single(times)[order]
+        firsts = _firsts(before)
+        covered = np.add.reduceat(chance, firsts)
+        few = [np.add.reduceat((counts == r).astype(np.int64), firsts) for r in range(1, RELIABLE + 1)]
+        before = before[firsts]
+        home = _part_of(before, model.parts)
+        for p in np.unique(home).tolist():
+            own = home == p
+            yield _rows([{"part": p, "kind": _CONTEXTS, "a": pack(covered[own]), "b": pack(before[own]), "c": pack(np.concatenate([x[own] for x in few]))}])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        part, known, held = None, (np.zeros(0, np.uint64), None), []
         for batch in batches:
             for row in batch.to_pylist():
-                keys, counts = np.frombuffer(row["keys"], np.uint32), np.frombuffer(row["counts"], np.int64)
-                before, after = keys >> 16, keys & 0xFFFF
-                sums = [np.bincount(before, w, VOCABULARY + 1) for w in (_discounted(counts, model.pair_factors), model.single[after], None)]
-                yield pa.RecordBatch.from_pydict({"sums": [np.array(sums, np.float64).tobytes()]})
+                if row["part"] != part:
+                    if held:
+                        yield from done(part, known, held)
+                    part, known, held = row["part"], (np.zeros(0, np.uint64), None), []
+                if row["kind"] == _WORDS:
+                    known = unpack(row["b"], np.uint64), unpack(row["a"], np.int64)
+                    continue
+                before, after = unpack(row["b"], np.uint64), unpack(row["c"], np.uint64)
+                held.append((_pair_keys(before, after), unpack(row["a"], np.int64), before, after))
+                if len(held) > 1 and sum(len(x[0]) for x in held) > 2 * HELD:
+                    held = [_totals(held)]
+        if held:
+            yield from done(part, known, held)
+
+    return run
 
-    found = pairs.mapInArrow(run, "sums binary").toLocalIterator()  # PARTS rows of a size set by VOCABULARY
-    return sum((np.frombuffer(row[0], np.float64) for row in found), np.zeros(3 * (VOCABULARY + 1))).reshape(3, -1)
 
+def _merge_contexts(factors: np.ndarray, unseen: float):
+    """Join up what follows each word, and find the weight of all words that don't."""
+    lost = np.array([r * (1 - factors[r]) for r in range(1, RELIABLE + 1)])
 
-def train(texts: DataFrame) -> tuple[Model, DataFrame, DataFrame]:
-    """Learn from the whole ``text`` column: the shared part of the model, the word table and the pair table.
+    def done(part: int, held: list) -> pa.RecordBatch:
+        before, covered, freed = (np.concatenate(x) for x in zip(*held, strict=True))
+        order = np.argsort(before, kind="stable")
+        firsts = _firsts(before[order])
+        covered, freed = (np.add.reduceat(x[order], firsts) for x in (covered, freed))
+        weight = np.log10((freed + 0.5) / np.maximum(1 - covered, unseen))
+        return _rows([{"part": part, "kind": _CONTEXTS, "a": pack(weight), "b": pack(before[order[firsts]])}])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, held = None, []
+        for batch in batches:
+            for row in batch.to_pylist():
+                if row["part"] != part and held:
+                    yield done(part, held)
+                    held = []
+                part, before = row["part"], unpack(row["b"], np.uint64)
+                held.append((before, unpack(row["a"], np.float64), lost @ unpack(row["c"], np.int64).reshape(RELIABLE, -1)))
+        if held:
+            yield done(part, held)
+
+    return run
+
+
+def _count_of_counts(table: DataFrame) -> tuple[int, int, np.ndarray]:
+    """Sum of all counts, number of keys, and how many keys have each count from 1 to RELIABLE + 1."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for raw in batch.column("a").to_pylist():
+                n = unpack(raw, np.int64)
+                yield pa.RecordBatch.from_pydict(
+                    {"total": [int(n.sum())], "keys": [len(n)], "few": [np.bincount(n[n <= RELIABLE + 1], minlength=RELIABLE + 2).tolist()]}
+                )
+
+    sums = [F.sum("total"), F.sum("keys"), *(F.sum(F.col("few")[r]) for r in range(1, RELIABLE + 2))]
+    total, keys, *few = table.select("a").mapInArrow(run, "total long, keys long, few array<long>").agg(*sums).first()
+    return total or 0, keys or 0, np.array([n or 0 for n in few], dtype=np.float64)
 
-    The probability of a word after another is its discounted share among the words seen there.  The rest of the
-    probability goes to the words not seen there, in proportion to their context-free probability: the backoff weight is
-    the rest divided by the sum of exactly those, so that the probabilities of all words add up to 1 after any word.
+
+def _most_frequent(table: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``limit`` most frequent words, sorted by fingerprint, and their counts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                keys, counts = unpack(row["b"], np.int64), unpack(row["a"], np.int64)
+                best = np.lexsort((keys, -counts))[:limit]
+                yield pa.RecordBatch.from_arrays([pa.array(keys[best]), pa.array(counts[best])], ["word", "n"])
+
+    best = table.select("a", "b").mapInArrow(run, "word long, n long").orderBy(F.desc("n"), "word").limit(limit).toArrow()
+    keys, counts = best["word"].to_numpy().astype(np.int64).view(np.uint64), best["n"].to_numpy().astype(np.int64)
+    order = np.argsort(keys)
+    return keys[order], counts[order]
+
+
+def _common_weights(contexts: DataFrame, size: int) -> np.ndarray:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                codes = unpack(row["b"], np.uint64)
+                own = codes < WORD_BIT
+                yield pa.RecordBatch.from_arrays([pa.array(codes[own].astype(np.int64)), pa.array(unpack(row["a"], np.float64)[own])], ["place", "weight"])
+
+    found = contexts.select("a", "b").mapInArrow(run, "place long, weight double").toArrow()  # one row for each common word
+    weights = np.full(size, np.log10(0.5))
+    weights[found["place"].to_numpy()] = found["weight"].to_numpy()
+    return weights
+
+
+def train(texts: DataFrame, common: int = COMMON) -> tuple[Model, DataFrame]:
+    """Learn from the whole ``text`` column: the shared part of the model, and the tables of words, contexts and pairs.
+
+    After word v, which comes n times, a word seen there has the probability d / (n + 0.5), where d is the pair's
+    discounted count.  The rest of the probability, (freed + 0.5) / (n + 0.5), goes to the words not seen there in
+    proportion to their context-free probability.  It is divided by the sum of exactly those, so that the probabilities
+    of all words add up to 1 after any word.  ``common`` changes how much is asked for, not the results.
     """
     context = texts.sparkSession.sparkContext
-    word_table = _count_table(texts, lambda codes: codes, np.uint64)
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(PARTS, -(-size // PART_BYTES))
+    word_table = _by_part(texts.mapInArrow(_tally(parts), _ROW_SQL), parts).mapInArrow(_merge_words, _ROW_SQL).checkpoint()
     total, types, few = _count_of_counts(word_table)
     factors = good_turing(few)
-    best, counts = _vocabulary(word_table)
-    order = np.argsort(best)
-    single = np.zeros(VOCABULARY + 1)
-    single[: len(best)] = _discounted(counts, factors) / (total + 0.5)
-    single[RARE] = 1 - single.sum()
-    of_id = np.zeros(VOCABULARY + 1, np.int64)
-    of_id[: len(best)] = counts
-    of_id[RARE] = total - counts.sum()
     lost = sum((1 - factors[r]) * r * few[r - 1] for r in range(1, RELIABLE + 1))
-    ones = np.ones(VOCABULARY + 1)
-    model = Model(total, types, best[order], order, of_id, single, factors, factors, (lost + 0.5) / (total + 0.5), ones, ones)
+    best, counts = _most_frequent(word_table, common)
+    model = Model(parts, total, types, best, counts, np.zeros(len(best)), factors, factors, (lost + 0.5) / (total + 0.5))
 
     shared = context.broadcast(model)
-    pair_table = _count_table(texts, lambda codes: shared.value.pairs(codes), np.uint32)
-    model = model._replace(pair_factors=good_turing(_count_of_counts(pair_table)[2]))
-    seen, covered, followers = _context_sums(pair_table, context.broadcast(model))
-    seen = seen / (of_id + 0.5)
-    full = (followers > np.count_nonzero(single[:-1])) | (covered > 1 - 1e-12)
-    scale = np.where(full & (seen > 0), 1 / np.maximum(seen, 1e-300), 1.0)
-    return model._replace(backoff=np.where(full, 1.0, (1 - seen) / np.maximum(1 - covered, 1e-300)), seen_scale=scale), word_table, pair_table
-
-
-# Rows sent to the parts: counts (kind 0 and 1), then questions about pairs and rare words, and what a text knows itself.
-_PAIRS, _WORDS, _ASK_PAIRS, _ASK_WORDS, _OWN = range(5)
-_ROW = pa.schema(
-    [("part", pa.int32()), ("kind", pa.int32()), ("block", pa.int64()), ("ids", pa.list_(pa.int64())), ("a", pa.binary()), ("b", pa.binary())]
-)
-_ROW_SQL = "part int, kind int, block long, ids array<long>, a binary, b binary"
-
-
-def _by_row(values: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
-    return np.bincount(rows, values, n)
+    pairs = texts.mapInArrow(_tally(parts, shared), _ROW_SQL)
+    merged = _by_part(word_table.union(pairs), parts).mapInArrow(_merge_pairs(shared), _ROW_SQL).checkpoint()
+    pair_table = merged.where(F.col("kind") == _PAIRS)
+    pair_factors = good_turing(_count_of_counts(pair_table)[2])
+    contexts = _by_part(merged.where(F.col("kind") == _CONTEXTS), parts).mapInArrow(_merge_contexts(pair_factors, model.unseen), _ROW_SQL).checkpoint()
+    model = model._replace(pair_factors=pair_factors, freed=_common_weights(contexts, len(best)))
+    return model, word_table.union(contexts).union(pair_table)
 
 
 def _asker(shared):
@@ -255,121 +371,149 @@ def _asker(shared):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model: Model = shared.value
-        block = TaskContext.get().partitionId() << 32
-        base = np.log10((model.counts + 0.1) / (model.total + 0.1 * (model.types + 1)))
+        block = TaskContext.get().partitionId() << 24
+        end_code = model.codes(np.array([TEXT_END]))
+        base, scale = model.base(model.counts), -np.log10(model.counts + 0.5)
         for batch in batches:
             for first, end, data, offsets in column_slices(batch.column("text")):
                 block += 1
                 n = end - first
-                codes, rows = tokens(data, offsets)
-                ids, pairs = model.id_of(codes), model.pairs(codes)
-                common = ids != RARE
-                own = [np.bincount(rows, minlength=n), _by_row(common, rows, n), _by_row(np.where(common, base[ids], 0), rows, n), np.zeros(n)]
-                out = [{"part": block % PARTS, "kind": _OWN, "block": block, "ids": batch.column("doc_id")[first:end].to_pylist(), "a": np.array(own, np.float64).tobytes()}]
-                for kind, keys, of in ((_ASK_PAIRS, pairs, rows), (_ASK_WORDS, codes[~common], rows[~common])):
-                    place = _part_of(keys) * n + of
-                    order = np.argsort(place, kind="stable")
-                    sizes = np.bincount(place, minlength=PARTS * n).reshape(PARTS, n)
-                    cuts = np.concatenate(([0], np.cumsum(sizes.sum(axis=1))))
-                    for part in np.flatnonzero(np.diff(cuts)).tolist():
-                        asked = keys[order[cuts[part] : cuts[part + 1]]]
-                        out.append({"part": part, "kind": kind, "block": block, "a": sizes[part].astype(np.uint32).tobytes(), "b": asked.tobytes()})
-                yield pa.RecordBatch.from_pylist(out, _ROW)
+                prints, rows = tokens(data, offsets)
+                codes = model.codes(prints)
+                known = codes < WORD_BIT
+                place, of = codes[known].astype(np.int64), rows[known]
+                own = [np.bincount(rows, minlength=n), np.bincount(of, minlength=n), np.bincount(of, base[place], n), np.bincount(of, scale[place], n)]
+                out = [{"part": block % model.parts, "kind": _SUMS, "block": block, "ids": batch.column("doc_id")[first:end].to_pylist(), "a": pack(np.concatenate(own).astype(np.float64))}]
+                before, rare = _befores(codes, end_code), codes[~known]
+                for kind, part, of, fields in (
+                    (_ASK_PAIRS, _part_of_pair(_pair_keys(before, codes), codes, model.parts), rows, (before, codes)),
+                    (_ASK_WORDS, _part_of(rare, model.parts), rows[~known], (rare,)),
+                ):
+                    order = np.argsort(part * n + of, kind="stable")
+                    cuts = np.searchsorted(part[order], np.arange(model.parts + 1))
+                    for p in np.flatnonzero(np.diff(cuts)).tolist():
+                        asked = order[cuts[p] : cuts[p + 1]]
+                        sizes = np.bincount(of[asked], minlength=n).astype(np.uint32)
+                        out.append({"part": p, "kind": kind, "block": block, "a": pack(sizes)} | {c: pack(x[asked]) for c, x in zip("bc", fields, strict=False)})
+                yield _rows(out)
 
     return run
 
 
+def _sums(block: int, rows: np.ndarray, *sums: np.ndarray) -> dict:
+    """Sums for the first rows of a block, up to the last one in ``rows``."""
+    return {"part": 0, "kind": _SUMS, "block": block, "a": pack(np.concatenate([np.bincount(rows, x) for x in sums]).astype(np.float64)), "b": bytes([len(sums)])}
+
+
 def _answerer(shared):
-    """Answer the questions of a part, whose tables come first, with sums for each text."""
+    """Answer the questions of a part, whose tables come first, with sums for each text.
+
+    A pair that training never saw raises further questions, about its two words; those about words that are not common
+    are gathered and sent to the parts that know them.
+    """
 
-    def look_up(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> np.ndarray:
-        names, counts = table
-        if not len(names):
-            return np.zeros(len(keys), np.int64)
-        at = np.minimum(np.searchsorted(names, keys), len(names) - 1)
-        return np.where(names[at] == keys, counts[at], 0)
+    def questions(held: list[tuple[int, np.ndarray, np.ndarray]], parts: int) -> Iterator[pa.RecordBatch]:
+        for kind in (_ASK_BEFORE, _ASK_AFTER):
+            own = [(codes, slots) for k, codes, slots in held if k == kind]
+            if own:
+                codes, slots = (np.concatenate(x) for x in zip(*own, strict=True))
+                part = _part_of(codes, parts)
+                order = np.argsort(part, kind="stable")
+                cuts = np.searchsorted(part[order], np.arange(parts + 1))
+                for p in np.flatnonzero(np.diff(cuts)).tolist():
+                    asked = order[cuts[p] : cuts[p + 1]]
+                    yield _rows([{"part": p, "kind": kind, "a": pack(slots[asked]), "b": pack(codes[asked])}])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model: Model = shared.value
-        part, tables = None, {}
+        single = np.log10(model.single(model.counts))
+        part, tables, held = None, {}, []
         for batch in batches:
             out = []
             for row in batch.to_pylist():
                 if row["part"] != part:
-                    part = row["part"]
-                    tables = {_PAIRS: (np.zeros(0, np.uint32), None), _WORDS: (np.zeros(0, np.uint64), None)}
-                kind = row["kind"]
+                    part, tables = row["part"], {k: (np.zeros(0, np.uint64), None) for k in (_WORDS, _CONTEXTS, _PAIRS)}
+                kind, block = row["kind"], row["block"]
                 if kind in tables:
-                    tables[kind] = np.frombuffer(row["a"], np.uint32 if kind == _PAIRS else np.uint64), np.frombuffer(row["b"], np.int64)
-                    continue
-                if kind != _OWN:
-                    sizes = np.frombuffer(row["a"], np.uint32)
+                    tables[kind] = unpack(row["b"], np.uint64), unpack(row["a"], np.float64 if kind == _CONTEXTS else np.int64)
+                elif kind == _SUMS:
+                    out.append(row | {"b": bytes([4])})
+                elif kind == _ASK_WORDS:
+                    sizes = unpack(row["a"], np.uint32)
+                    n = _look_up(tables[_WORDS], unpack(row["b"], np.uint64))
+                    out.append(_sums(block, np.repeat(np.arange(len(sizes)), sizes), n > 0, model.base(n), -np.log10(n + 0.5)))
+                elif kind == _ASK_PAIRS:
+                    sizes = unpack(row["a"], np.uint32)
                     rows = np.repeat(np.arange(len(sizes)), sizes)
-                    if kind == _ASK_PAIRS:
-                        keys = np.frombuffer(row["b"], np.uint32)
-                        before, after = keys >> 16, keys & 0xFFFF
-                        n = look_up(tables[_PAIRS], keys)
-                        there = _discounted(n, model.pair_factors) / (model.counts[before] + 0.5) * model.seen_scale[before]
-                        chance = np.where(n > 0, there, model.backoff[before] * model.single[after])
-                        sums = [_by_row(np.log10(chance), rows, len(sizes))]
+                    before, after = unpack(row["b"], np.uint64), unpack(row["c"], np.uint64)
+                    n = _look_up(tables[_PAIRS], _pair_keys(before, after))
+                    new = n == 0
+                    score = np.log10(np.where(new, 1, _discounted(n, model.pair_factors)))
+                    for ask, codes, known in ((_ASK_BEFORE, before, model.freed), (_ASK_AFTER, after, single)):
+                        common = new & (codes < WORD_BIT)
+                        score[common] += known[codes[common].astype(np.int64)]
+                        rest = new & ~common
+                        held.append((ask, codes[rest], (block << 20) + rows[rest]))
+                    out.append(_sums(block, rows, score))
+                else:
+                    slots, codes = unpack(row["a"], np.int64), unpack(row["b"], np.uint64)
+                    if kind == _ASK_BEFORE:
+                        score = _look_up(tables[_CONTEXTS], codes, np.log10(0.5))
                     else:
-                        n = look_up(tables[_WORDS], np.frombuffer(row["b"], np.uint64))
-                        base = np.log10((n + 0.1) / (model.total + 0.1 * (model.types + 1)))
-                        chance = np.where(n > 0, _discounted(n, model.word_factors) / (model.total + 0.5), model.unseen)
-                        sums = [_by_row(x, rows, len(sizes)) for x in (n > 0, base, np.log10(chance / model.single[RARE]))]
-                    row["a"] = np.array(sums, np.float64).tobytes()
-                out.append(row | {"b": None})
-            yield pa.RecordBatch.from_pylist(out, _ROW)
+                        score = np.log10(model.single(_look_up(tables[_WORDS], codes)))
+                    order = np.argsort(slots, kind="stable")
+                    slots, score = slots[order], score[order]
+                    cuts = [*_firsts(slots >> 20).tolist(), len(slots)]
+                    for low, high in zip(cuts, cuts[1:], strict=False):
+                        out.append(_sums(int(slots[low] >> 20), slots[low:high] & 0xFFFFF, score[low:high]))
+            yield _rows(out)
+            if sum(len(x[1]) for x in held) > HELD:
+                yield from questions(held, model.parts)
+                held = []
+        yield from questions(held, model.parts)
 
     return run
 
 
 def _collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the answers of every slice, whose rows come together, into one row for each text."""
+    """Add up the answers of every slice, whose own row comes first, into one row for each text."""
     block, ids, sums = None, [], np.zeros(0)
 
     def done() -> pa.RecordBatch:
-        tokens_, known, base, score = sums
+        count, known, base, score = sums
         return pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array(np.rint(tokens_).astype(np.int64)), pa.array(np.rint(known).astype(np.int64)), pa.array(base), pa.array(score)],
+            [pa.array(ids, pa.int64()), pa.array(np.rint(count).astype(np.int64)), pa.array(np.rint(known).astype(np.int64)), pa.array(base), pa.array(score)],
             ["doc_id", "n_tokens", "n_known", "base_score", "score"],
         )
 
     for batch in batches:
         for row in batch.to_pylist():
+            found = unpack(row["a"], np.float64).reshape(row["b"][0], -1)
             if row["block"] != block:
                 if block is not None:
                     yield done()
-                block, sums = row["block"], None
-            found = np.frombuffer(row["a"], np.float64).reshape({_ASK_PAIRS: 1, _ASK_WORDS: 3, _OWN: 4}[row["kind"]], -1)
-            if sums is None:
-                sums = np.zeros((4, found.shape[1]))
-            sums[4 - len(found) :] += found
-            if row["kind"] == _OWN:
-                ids = row["ids"]
+                block, ids, sums = row["block"], row["ids"], np.zeros((4, found.shape[1]))
+            sums[4 - len(found) :, : found.shape[1]] += found
     if block is not None:
         yield done()
 
 
-def score_texts(docs: DataFrame, model: Model, word_table: DataFrame, pair_table: DataFrame) -> DataFrame:
+def score_texts(docs: DataFrame, model: Model, tables: DataFrame) -> DataFrame:
     """Score whole texts: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` (log10 probabilities).
 
     ``base_score`` takes words one by one with 0.1 added to every count; ``score`` is the backoff model's.  The end of a text
     is a token.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    nothing = [F.lit(None).cast("long").alias("block"), F.lit(None).cast("array<long>").alias("ids")]
-
-    def as_rows(table: DataFrame, kind: int) -> DataFrame:
-        return table.select("part", F.lit(kind).alias("kind"), *nothing, F.col("keys").alias("a"), F.col("counts").alias("b"))
-
+    answer = _answerer(shared)
     asked = docs.select("doc_id", "text").mapInArrow(_asker(shared), _ROW_SQL)
-    sent = as_rows(pair_table, _PAIRS).union(as_rows(word_table, _WORDS)).union(asked)
-    answers = sent.repartition(PARTS, "part").sortWithinPartitions("part", "kind").mapInArrow(_answerer(shared), _ROW_SQL)
-    return (
-        answers.select("block", "kind", "ids", "a").repartition("block").sortWithinPartitions("block").mapInArrow(
-            _collect, "doc_id long, n_tokens long, n_known long, base_score double, score double"
-        )
+    needed = tables.where(F.col("kind") != _CONTEXTS)
+    first = _by_part(needed.union(asked), model.parts).mapInArrow(answer, _ROW_SQL).checkpoint()
+    further = tables.where(F.col("kind") != _PAIRS).union(first.where(F.col("kind") != _SUMS))
+    second = _by_part(further, model.parts).mapInArrow(answer, _ROW_SQL)
+    sums = first.where(F.col("kind") == _SUMS).union(second).select("block", "ids", "a", "b")
+    return sums.repartition("block").sortWithinPartitions("block", F.col("ids").isNull()).mapInArrow(
+        _collect, "doc_id long, n_tokens long, n_known long, base_score double, score double"
     )
 
 
@@ -378,13 +522,12 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 10 == 0, F.lit(True))
 
 
-def score_corpus(docs: DataFrame) -> DataFrame:
+def score_corpus(docs: DataFrame, common: int = COMMON) -> DataFrame:
     """Train on nine tenths of the documents and score all of them; null texts count as empty."""
     shared_dir(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    model, word_table, pair_table = train(rows.where(~held_out(F.col("doc_id"))).select("text"))
-    scores = score_texts(rows, model, word_table, pair_table)
-    return scores.select(
+    model, tables = train(rows.where(~held_out(F.col("doc_id"))).select("text"), common)
+    return score_texts(rows, model, tables).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score"
     )
 
