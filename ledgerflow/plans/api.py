@@ -71,12 +71,37 @@ FROM {_LIST_ITEM_PAGES} p,
 """
 
 
+def _service_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Responses of the list service, which are stored beside the other API responses or among them."""
+    return _pages(spark, source_dir).unionByName(read_table(spark, source_dir, "site_pages"))
+
+
 def list_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
-    return P.list_catalog(_pages(spark, source_dir))
+    """The lists of every site, with item counts and web addresses; a page stored twice counts once."""
+    return P.list_catalog(_service_pages(spark, source_dir))
+
+
+LIST_CATALOG_SQL = """
+SELECT DISTINCT endpoint, r->>'$.Id' AS id, r->>'$.Title' AS title, CAST(r->>'$.ItemCount' AS BIGINT) AS item_count,
+  r->>'$.Created' AS created, (r->>'$.ParentWebUrl') || '/Lists/' || replace(r->>'$.Title', ' ', '') AS url
+FROM (SELECT endpoint, unnest(CAST(json_extract(body, '$.d.results') AS JSON[])) AS r
+  FROM (SELECT endpoint, status, body FROM api_pages UNION ALL SELECT endpoint, status, body FROM site_pages)
+  WHERE status = 200 AND starts_with(endpoint, '/_api/web/lists?'))
+"""
 
 
 def library_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    return P.library_files(_pages(spark, source_dir))
+    """The files of every document library; a page stored twice counts once."""
+    return P.library_files(_service_pages(spark, source_dir))
+
+
+LIBRARY_FILES_SQL = """
+SELECT DISTINCT endpoint, r->>'$.Name' AS name, CAST(r->>'$.Length' AS BIGINT) AS size, r->>'$.ServerRelativeUrl' AS url,
+  CAST(replace(r->>'$.TimeLastModified', 'Z', '') AS TIMESTAMP) AS modified
+FROM (SELECT endpoint, unnest(CAST(json_extract(body, '$.d.results') AS JSON[])) AS r
+  FROM (SELECT endpoint, status, body FROM api_pages UNION ALL SELECT endpoint, status, body FROM site_pages)
+  WHERE status = 200 AND contains(endpoint, '/Files'))
+"""
 
 
 def search_results_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
