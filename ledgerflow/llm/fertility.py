@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Iterator
 
@@ -61,8 +62,12 @@ def text_counts(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     return counts
 
 
-#: How far, in robust standard deviations, a measure may lie from the median of its language and length.
-WIDTH = 6.0
+#: How far, in robust standard deviations, a measure may lie below (negative) or above the median of its language and
+#: length.  Noise and tables take more tokens for the same characters, and repeat them; good texts may well lie on the other side.
+WIDTHS = {"chars_per_token": -3.5, "byte_share": 6.0, "token_entropy": -3.5}
+
+#: The same for the median of all texts of the language, for junk that fills a length of its own.
+LANGUAGE_WIDTHS = {"chars_per_token": -12.0, "byte_share": 12.0}
 
 #: Least standard deviation assumed of each measure, so that a group of near-equal texts rejects no neighbour.
 MEASURES = {"chars_per_token": 0.03, "byte_share": 0.02, "token_entropy": 0.1}
@@ -158,13 +163,13 @@ def _bands(measured: DataFrame, keys: list[str], name: str) -> DataFrame:
     )
 
 
-def _inside(name: str, width: float, measures: list[str]) -> Column:
-    """Whether the measures lie within ``width`` robust standard deviations of the group's median."""
+def _inside(name: str, widths: dict[str, float]) -> Column:
+    """Whether the measures stray from the group's median by no more than their ``widths``."""
     inside = F.lit(True)
-    for measure in measures:
+    for measure, width in widths.items():
         band = F.col(f"{name}_{measure}")
         deviation = F.greatest((band[2] - band[0]) / 1.349, F.lit(MEASURES[measure])) * (1 + 3 / F.sqrt(f"{name}_texts"))
-        inside &= F.abs(F.col(measure) - band[1]) <= width * deviation
+        inside &= (F.col(measure) - band[1]) * math.copysign(1, width) <= abs(width) * deviation
     return F.coalesce(inside, F.lit(True))
 
 
@@ -172,12 +177,12 @@ def judge_quality(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """Judge every document by simple counts, then by how a public tokenizer splits it.
 
     ``base_failed`` marks texts of fewer than 50 words, or with more than half of their words in repeated three-word
-    windows.  The others are compared with the texts of their language: characters per token and the share of
-    byte-fallback tokens must lie within twice ``WIDTH`` robust standard deviations of the median, and within ``WIDTH`` of
-    the median of texts of like length (to half a doubling of words), as must the entropy of the tokens.  Random strings,
-    tables and symbol noise split into unusual tokens; ordinary prose stays within the bands.  Bands widen where a group has
-    few texts.  Null texts count as empty, and rows without a language form a group of their own.  Returns one row per
-    input row.
+    windows.  The others are compared with texts of their language and like length (to half a doubling of words): characters
+    per token and the entropy of the tokens may not lie far below the median, nor the share of byte-fallback tokens far above
+    it (``WIDTHS``).  Characters per token and byte-fallback tokens are also held against all texts of the language, more
+    loosely.  Random strings, tables and symbol noise take many tokens or repeat few; ordinary prose stays within the bands.
+    Bands widen where a group has few texts.  Null texts count as empty, and rows without a language form a group of their
+    own.  Returns one row per input row.
     """
     shared_dir(docs.sparkSession)
     measured = (
@@ -186,7 +191,7 @@ def judge_quality(docs: DataFrame, model_path: str | None = None) -> DataFrame:
         .withColumn("length", F.floor(2 * F.log2(F.greatest("n_words", F.lit(1)))).cast("int"))
         .checkpoint()
     )
-    fits = _inside("all", 2 * WIDTH, ["chars_per_token", "byte_share"]) & _inside("like", WIDTH, list(MEASURES))
+    fits = _inside("all", LANGUAGE_WIDTHS) & _inside("like", WIDTHS)
     return (
         measured.join(_bands(measured, ["lang"], "all"), F.col("lang").eqNullSafe(F.col("all_lang")), "left")
         .join(
