@@ -26,15 +26,24 @@ LEAST_TOKEN = 20
 #: Unbroken strings that could hold a key in one of the encodings below.
 TOKEN = rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{LEAST_TOKEN},}}"
 
-#: Encodings, tried in this order, as pattern and number of symbols.
-ENCODINGS = ((r"^(?=.*[0-9])(?=.*[a-f])[0-9a-f]+$", 16), (r"^(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+=*$", 32), (r"^.*$", 64))
-
-#: Chance that two letters of European prose are equal; in random text it is one in the number of symbols.
-PROSE_REPEAT = 0.065
+#: Encodings, the first that fits is taken, as pattern and number of symbols; hexadecimal ids may have dashes.
+ENCODINGS = (
+    (r"^([0-9a-f]+|[0-9A-F]+)$", 16),
+    (r"^([0-9a-f-]+|[0-9A-F-]+)$", 17),
+    (r"^([a-z2-7]+|[A-Z2-7]+)$", 32),
+    (r"^([a-z0-9]+|[A-Z0-9]+)$", 36),
+    (r"^.*$", 64),
+)
+
+#: Percentages of the letters a to z in English, French, German and Spanish prose, averaged.
+LETTERS = (8.5, 1.6, 3.2, 4.5, 14, 1.4, 1.9, 3, 6.8, 0.4, 0.6, 4.5, 2.8, 7.6, 6.1, 1.9, 0.6, 6.7, 7.4, 6.8, 4, 1.2, 1.1, 0.2, 0.8, 0.5)
 
 #: How often neighbouring characters of ordinary names and words change between lower case, upper case, digits and signs.
 PROSE_CHANGE = 0.15
 
+#: Standard deviations by which a token may stray from what random symbols show.
+STRAY = 3.3, 4.0
+
 #: Share of reported tokens that may be ordinary text.
 FALSE_SHARE = 0.01
 
@@ -64,18 +73,22 @@ def _spans(kind: str, text: str, pattern: str, group: int = 0, least: int = 0) -
     return F.aggregate(_matches(text, pattern), start, add, lambda seen: seen["found"])
 
 
-def _normal_tail(z: Column) -> Column:
-    """Minus the natural logarithm of the upper tail of the normal distribution, close enough for z above 0."""
-    return F.when(z <= 0, F.lit(0.0)).otherwise(z * z / 2 + F.log(1 + z * 1.2533 + z * z * 0.3))
+def _surprise() -> Column:
+    """Minus the logarithm of each symbol's chance in ordinary text, given its kind, as a map."""
+    chances = {c: 0.1 for c in "0123456789"} | {c: 0.2 for c in "+/_=-"}
+    for letter, share in zip("abcdefghijklmnopqrstuvwxyz", LETTERS, strict=True):
+        chances[letter] = chances[letter.upper()] = share / sum(LETTERS)
+    return F.create_map(*(F.lit(x) for c, chance in chances.items() for x in (c, -math.log(chance))))
 
 
 def _evidence(span: Column) -> Column:
-    """How strongly a token contradicts ordinary text, as minus log p; 0 if it is no candidate.
+    """How strongly a token speaks for random symbols and against ordinary text, as minus log p; 0 if it is no candidate.
 
-    Three tests look at the token in its likely encoding of k symbols.  The chi-squared statistic against equal shares of
-    all symbols is about k for random text but grows with the length for words, whose letters repeat.  Runs of one kind of
-    character are short in random text and long in words.  The serial correlation of neighbouring codes is near 0 in random
-    text; counting, alphabets and ramps fail this test and give no evidence.
+    This is the logarithm of a likelihood ratio, less the choice of the encoding.  Random text has each of the encoding's k
+    symbols with a chance of 1/k.  Ordinary text has letters as often as prose does, and seldom changes between kinds of
+    characters.  Under ordinary text a ratio of r comes up with a chance of at most 1/r.  Tokens that are neither give no
+    evidence: counting, alphabets and ramps have a serial correlation of neighbouring codes, and patterns repeat few symbols,
+    which the chi-squared statistic against equal shares shows.
     """
     value = F.rtrim(span["value"], F.lit("="))
     n = F.length(value).cast("double")
@@ -92,9 +105,12 @@ def _evidence(span: Column) -> Column:
             F.lit(0.0),
             lambda total, c: total + F.pow(F.size(F.filter(letters, lambda other: other == c)).cast("double"), F.lit(2.0)),
         )
-        chi = squares * k / n - n
-        extra = n * (k * PROSE_REPEAT - 1)
-        uniform = (k - 1 + extra - chi) / F.sqrt(2 * (k - 1 + 2 * extra))
+        uneven = (squares * k / n - n - (k - 1)) / F.sqrt(2 * (k - 1))
+
+        mean = F.aggregate(codes, F.lit(0.0), lambda total, c: total + c) / n
+        spread = F.aggregate(codes, F.lit(0.0), lambda total, c: total + (c - mean) * (c - mean))
+        pairs = F.zip_with(F.slice(codes, 1, F.size(codes) - 1), F.slice(codes, 2, F.size(codes) - 1), lambda a, b: (a - mean) * (b - mean))
+        serial = F.aggregate(pairs, F.lit(0.0), lambda total, c: total + c) / F.greatest(spread, F.lit(1e-9)) * F.sqrt(n)
 
         kinds = F.translate(
             x["value"],
@@ -102,15 +118,13 @@ def _evidence(span: Column) -> Column:
             "U" * 26 + "l" * 26 + "0" * 10 + "+" * 5,
         )
         changes = F.regexp_count(kinds, F.lit("(?=Ul|U0|U\\+|lU|l0|l\\+|0U|0l|0\\+|\\+U|\\+l|\\+0)")).cast("double")
-        runs = (changes - (n - 1) * PROSE_CHANGE) / F.sqrt((n - 1) * PROSE_CHANGE * (1 - PROSE_CHANGE))
-
-        mean = F.aggregate(codes, F.lit(0.0), lambda total, c: total + c) / n
-        spread = F.aggregate(codes, F.lit(0.0), lambda total, c: total + (c - mean) * (c - mean))
-        pairs = F.zip_with(F.slice(codes, 1, F.size(codes) - 1), F.slice(codes, 2, F.size(codes) - 1), lambda a, b: (a - mean) * (b - mean))
-        serial = F.aggregate(pairs, F.lit(0.0), lambda total, c: total + c) / F.greatest(spread, F.lit(1e-9)) * F.sqrt(n)
-
-        looks_random = (F.abs(serial) < 3.3) & (runs > 0) & (uniform > 0)
-        return F.when(looks_random, _normal_tail((uniform + runs) / F.sqrt(F.lit(2.0)))).otherwise(F.lit(0.0))
+        ordinary = (
+            F.aggregate(letters, F.lit(0.0), lambda total, c: total + F.element_at(_surprise(), c))
+            - changes * math.log(PROSE_CHANGE / 3)
+            - (n - 1 - changes) * math.log(1 - PROSE_CHANGE)
+        )
+        ratio = ordinary - n * F.log(k) - math.log(len(ENCODINGS))
+        return F.when((F.abs(serial) < STRAY[0]) & (uneven < STRAY[1]), F.greatest(ratio, F.lit(0.0))).otherwise(F.lit(0.0))
 
     packed = F.array(F.struct(n.alias("n"), symbols.alias("k"), letters.alias("letters"), codes.alias("codes"), value.alias("value")))
     enough = (F.length(value) >= LEAST_TOKEN) & value.rlike("[0-9]") & value.rlike("[A-Za-z]")
