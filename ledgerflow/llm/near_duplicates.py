@@ -30,7 +30,7 @@ def _sketcher(width: int):
                 elements, bounds = shingle_sets(data, offsets, width)
                 codes = band_codes(bin_sketches(elements, bounds, BANDS * ROWS), ROWS)
                 totals = [
-                    np.concatenate(([0], np.cumsum(mix(elements + np.uint64(salt)))))[bounds].astype(np.uint64)
+                    np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(elements + np.uint64(salt)))))[bounds]
                     for salt in (1, 2)
                 ]
                 bands = pa.FixedSizeListArray.from_arrays(pa.array(codes.view(np.int64).ravel()), BANDS)
