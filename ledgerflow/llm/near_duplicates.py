@@ -127,9 +127,15 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     different tasks and return only a spanning forest of their links, never all pairs.
 
     Null and empty texts have empty sets and stay alone.  Rows without a doc_id are kept with a null
-    ``component_id``.  Rows that repeat a doc_id are each judged by their own text.  ``percent`` must be 80 or
-    more, for which the banding is laid out.
+    ``component_id``.  Rows that repeat a doc_id are each judged by their own text, and at most one of these texts is
+    kept in a group; rows that repeat the text as well are judged alike.  ``percent`` must be 80 or more, for which the
+    banding is laid out.
     """
+    return _judged(docs, width, percent).drop("text_key")
+
+
+def _judged(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The rows of ``near_duplicate_groups`` with the hash of their text, which names a set where a doc_id may repeat."""
     if percent < 80:
         raise ValueError("the banding finds similarities of 80 percent or more")
     shared_dir(docs.sparkSession)
@@ -141,7 +147,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     distinct_sets = (
         sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy(*same)
-        .agg(F.min("doc_id").alias("id"), F.min_by(F.struct("text_key", "bands"), "doc_id").alias("own"))
+        .agg(F.min("doc_id").alias("id"), F.min_by(F.struct("text_key", "bands"), F.struct("doc_id", "text_key")).alias("own"))
     )
     banded = distinct_sets.select(
         "id", "own.text_key", (F.col("n_shingles") + DOCUMENT_WEIGHT).alias("weight"), F.explode("own.bands").alias("code")
@@ -151,8 +157,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         .agg(
             F.count("*").alias("n"),
             F.sum("weight").alias("weight"),
-            F.min("id").alias("least"),
-            F.expr("bit_xor(xxhash64(id))").alias("who"),
+            F.min("text_key").alias("least"),
+            F.expr("bit_xor(xxhash64(text_key))").alias("who"),
         )
         .where("n > 1")
         .groupBy("n", "least", "who")  # bands that hold the same documents are compared once
@@ -161,7 +167,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     )
     members = (
         banded.join(buckets, "code")
-        .withColumn("part", F.expr("cast(pmod(xxhash64(id), parts) AS int)"))
+        .withColumn("part", F.expr("cast(pmod(xxhash64(text_key), parts) AS int)"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .select(
             "id", "text_key", "code", "part", F.least("part", "other").alias("tile_a"), F.greatest("part", "other").alias("tile_b")
@@ -170,27 +176,46 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     texts = rows.select(F.col("doc_id").alias("id"), "text_key", "text")
     links = (
         members.join(texts, ["id", "text_key"])
-        .select("code", "tile_a", "tile_b", "part", "id", "text")
+        .select("code", "tile_a", "tile_b", "part", F.col("text_key").alias("id"), "text")
         .repartition("code", "tile_a", "tile_b")
         .sortWithinPartitions("code", "tile_a", "tile_b")
         .mapInArrow(_comparer(width, percent), "u long, v long")
         .checkpoint()
     )
     roots = connected_components(links)
-    groups = distinct_sets.select(*same, "id").join(roots, F.col("id") == F.col("node"), "left").select(
-        *same, F.coalesce("root", "id").alias("root")
-    )
-    return sketched.select("doc_id", *same).join(groups, same, "left").select(
+    sets = distinct_sets.select(*same, F.struct("id", "own.text_key").alias("own")).join(roots, F.col("own.text_key") == F.col("node"), "left")
+    firsts = sets.where("root IS NOT NULL").groupBy("root").agg(F.min("own").alias("first"))
+    groups = sets.join(firsts, "root", "left").select(*same, F.coalesce("first", "own").alias("first"))
+    is_first = (F.col("doc_id") == F.col("first.id")) & (F.col("text_key") == F.col("first.text_key"))
+    return sketched.select("doc_id", "text_key", *same).join(groups, same, "left").select(
         "doc_id",
+        "text_key",
         "n_shingles",
-        F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id")).alias("component_id"),
-    ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+        F.when(F.col("doc_id").isNotNull(), F.coalesce("first.id", "doc_id")).alias("component_id"),
+        (F.col("doc_id").isNull() | F.coalesce(is_first, F.lit(True))).alias("kept"),
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Keep one document of each near-duplicate group, with all columns; the smallest doc_id stays."""
-    gone = near_duplicate_groups(docs, width, percent).where("NOT kept").select(F.col("doc_id").alias("gone_id")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")
+    """Keep one document of each near-duplicate group, with all columns; the smallest doc_id stays.
+
+    Of rows that repeat both doc_id and text, one stays.  Rows without a doc_id all stay.
+    """
+    marked = (
+        _judged(docs, width, percent)
+        .where("doc_id IS NOT NULL")
+        .groupBy(F.col("doc_id").alias("marked_id"), "text_key")
+        .agg(F.first("kept").alias("stays"), F.count("*").alias("times"))
+        .where("NOT stays OR times > 1")
+        .select("marked_id", F.col("text_key").alias("marked_text"), "stays")
+        .checkpoint()
+    )
+    same = (docs["doc_id"] == marked["marked_id"]) & (F.xxhash64(docs["text"]) == marked["marked_text"])
+    single = docs.join(marked, same, "left_anti")
+    repeated = marked.where("stays")
+    if repeated.isEmpty():
+        return single
+    return single.union(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
