@@ -101,21 +101,23 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: float = 256
     Both tables have ``vec_id`` and ``embedding``.  Components become the integers floor(scale * x), so that scores are
     exact; ties go to the smaller vec_id.  A query is not its own candidate; vectors of another length are none either.
     Rows without an id, and vectors that are null or hold null or non-finite components, take no part.  A query id that
-    comes twice is searched once; candidate rows that repeat an id are separate candidates.
+    comes twice is searched once, by the longest and then the greatest of its vectors; candidate rows that repeat an id are
+    separate candidates.
 
     Every block of queries meets every block of candidates once, in a join by shard; a task holds one tile at a time.
     """
     shared_dir(vectors.sparkSession)
 
-    def blocks(rows: DataFrame, size: int) -> DataFrame:
+    def usable(rows: DataFrame) -> DataFrame:
         vector = F.col("embedding").cast("array<double>")
         sound = ~F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-        usable = rows.select(F.col("vec_id").cast("long").alias("id"), vector.alias("vector")).where("id IS NOT NULL AND vector IS NOT NULL")
-        return usable.where(sound).mapInArrow(_packer(size, scale), _BLOCK)
+        named = rows.select(F.col("vec_id").cast("long").alias("id"), vector.alias("vector")).where("id IS NOT NULL AND vector IS NOT NULL")
+        return named.where(sound)
 
-    candidates = blocks(vectors, CANDIDATE_ROWS).checkpoint()
+    candidates = usable(vectors).mapInArrow(_packer(CANDIDATE_ROWS, scale), _BLOCK).checkpoint()
     shards = max(1, candidates.count())
-    asked = blocks(queries.dropDuplicates(["vec_id"]), QUERY_ROWS).select(
+    once = usable(queries).groupBy("id").agg(F.max(F.struct(F.size("vector"), "vector"))["vector"].alias("vector"))
+    asked = once.mapInArrow(_packer(QUERY_ROWS, scale), _BLOCK).select(
         "dim",
         F.col("ids").alias("query_ids"),
         F.col("numbers").alias("query_numbers"),

@@ -28,6 +28,14 @@ def test_top_vectors_equal_brute_force(spark, monkeypatch, scale):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_unusable_copies_of_a_query_do_not_hide_it(spark):
+    vectors = spark.createDataFrame([(i, [float(i), 1.0], "") for i in range(5)], VECTORS)
+    odd = [(1, None, ""), (1, [float("nan"), 1.0], ""), (1, [], ""), (1, [1.0, 1.0], ""), (1, [0.0, 1.0], "")]
+    for rows in (odd, odd[::-1]):
+        found = vector_search.top_k(vectors, spark.createDataFrame(rows, VECTORS).coalesce(1), k=2, scale=1.0).collect()
+        assert sorted(map(tuple, found)) == [(1, 1, 4, 5), (1, 2, 3, 4)]
+
+
 def test_search_without_vectors(spark):
     vectors = spark.createDataFrame([], VECTORS)
     assert vector_search.top_k(vectors, vectors).collect() == []
