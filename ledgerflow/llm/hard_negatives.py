@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from ledgerflow.sources.workspace import shared_dir
 
-#: Vectors of one tree, those that a leaf may hold without being split, and anchors that are searched together.
-TREE_ROWS, LEAF_ROWS, BLOCK_ANCHORS = 16_384, 128, 1_024
+#: Vectors of one tree, and those that a leaf may hold without being split.
+TREE_ROWS, LEAF_ROWS = 16_384, 128
+
+#: Anchors that are sent to a tree together, and those that descend it together.
+BLOCK_ANCHORS, STEP_ANCHORS = 1_024, 64
 
 #: How much smaller the covering radius gets with each level.
 SHRINK = 0.7
@@ -57,7 +60,7 @@ def build_cover_tree(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         distance = np.sqrt(np.square(points[own] - points[own[0]]).sum(axis=1))
         radius, groups = float(distance.max()), None
         if last - first > LEAF_ROWS and radius > 0:
-            groups = _cover(points[own], radius * SHRINK, max(2, len(own) // 16))
+            groups = _cover(points[own], radius * SHRINK, max(2, len(own) // LEAF_ROWS))
         nodes[k] = (first, last, first, radius, len(nodes), len(groups or ()))
         for group in groups or ():
             order[first : first + len(group)] = own[group]
@@ -96,68 +99,90 @@ def _tree_packer(scale: float):
 
 
 class CoverTree:
-    """A stored tree with its rows, ready to be searched."""
+    """A stored tree with its rows, searched by several anchors at once."""
 
     def __init__(self, dim: int, ids: bytes, labels: bytes, numbers: bytes, nodes: bytes) -> None:
         self.ids, self.labels, self.nodes = np.frombuffer(ids, np.int64), np.frombuffer(labels, np.int64), np.frombuffer(nodes, _NODE)
         self.numbers = np.frombuffer(numbers, np.int64).reshape(len(self.ids), dim)
         self.largest = int(np.abs(self.numbers).max(initial=0))
-        self.floats = self.numbers.astype(np.float64)
-        self.norm = float(np.sqrt(np.square(self.floats).sum(axis=1).max(initial=0)))
+        self.norm = float(np.sqrt(np.square(self.numbers.astype(np.float64)).sum(axis=1).max(initial=0)))
         self.angles = 2 * np.arcsin(np.clip(self.nodes["radius"] / (2 * self.norm or 1.0), 0, 1))
-        self.compared = 0
+        self.typed, self.compared = {}, 0
 
-    def scores(self, query: np.ndarray, first: int, last: int) -> np.ndarray:
-        """Exact integer products of the query with stored rows."""
-        if self.largest * int(np.abs(query).max(initial=0)) * len(query) < 1 << 53:
-            return (self.floats[first:last] @ query.astype(np.float64)).astype(np.int64)
-        return self.numbers[first:last] @ query
+    def scores(self, queries: np.ndarray, rows: slice | np.ndarray) -> np.ndarray:
+        """Exact integer products of queries with stored rows, in the narrowest type that holds every partial sum."""
+        bound = self.largest * int(np.abs(queries).max(initial=0)) * queries.shape[1]
+        kind = np.float32 if bound < 1 << 24 else np.float64 if bound < 1 << 53 else np.int64
+        if kind not in self.typed:
+            self.typed[kind] = self.numbers.astype(kind)
+        return (queries.astype(kind) @ self.typed[kind][rows].T).astype(np.int64)
 
-    def bounds(self, query: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The least and greatest product that any row below each node can have with the query.
+    def bounds(self, queries: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The least and greatest product that any row below each node can have with each query.
 
         All augmented rows lie on one sphere, so a node is a cap around its centre, and products follow from angles.
         """
-        reach = float(np.sqrt(np.square(query.astype(np.float64)).sum())) * self.norm
-        centres = self.floats[self.nodes["centre"][nodes]] @ query.astype(np.float64)
-        angle = np.arccos(np.clip(centres / (reach or 1.0), -1, 1))
+        reach = np.sqrt(np.square(queries.astype(np.float64)).sum(axis=1))[:, None] * self.norm
+        angle = np.arccos(np.clip(self.scores(queries, self.nodes["centre"][nodes]) / np.maximum(reach, 1.0), -1, 1))
         slack = 1 + 1e-6 * reach
-        low = reach * np.cos(np.minimum(angle + self.angles[nodes], np.pi)) - slack
-        return low, reach * np.cos(np.maximum(angle - self.angles[nodes], 0)) + slack
+        return reach * np.cos(np.minimum(angle + self.angles[nodes], np.pi)) - slack, reach * np.cos(np.maximum(angle - self.angles[nodes], 0)) + slack
 
-    def search(self, name: int, label: int, query: np.ndarray, windows: list[tuple[int, int]], same: bool, k: int) -> list[tuple]:
-        """For each window of scores, ids and scores of the ``k`` best rows of the same, or of another, label.
+    def search(self, anchors: list[Anchor], same: bool, k: int) -> None:
+        """Add to each anchor's windows the ``k`` best rows of the same, or of another, label.
 
-        Nodes are opened in the order of their greatest possible score.  One that reaches no window, or nothing better than
-        what a window already has, is skipped with all below it.
+        Every anchor opens nodes in the order of their greatest possible score.  A node that reaches none of its windows, or
+        nothing better than what they already have, is skipped with all below it.  Anchors that open the same node at the
+        same step share one matrix product.
         """
-        floor, ceiling = (np.array(side, np.int64) for side in zip(*windows, strict=True))
-        best = [(np.zeros(0, np.int64), np.zeros(0, np.int64)) for _ in windows]
-        heap = [(-np.inf, 0, -np.inf)]
-        while heap:
-            high, at, low = heapq.heappop(heap)
-            if not ((floor <= -high) & (ceiling >= low)).any():
-                continue
-            first, last, _, _, child, children = self.nodes[at].tolist()
-            if children:
-                below = np.arange(child, child + children)
-                lows, highs = self.bounds(query, below)
-                for item in zip((-highs).tolist(), below.tolist(), lows.tolist(), strict=True):
-                    heapq.heappush(heap, item)
-                continue
-            self.compared += last - first
-            scores, ids = self.scores(query, first, last), self.ids[first:last]
-            fits = ((self.labels[first:last] == label) == same) & (ids != name) & (scores >= floor.min()) & (scores <= ceiling.max())
-            scores, ids = scores[fits], ids[fits]
-            for w in range(len(windows)):
-                own = (scores >= floor[w]) & (scores <= ceiling[w])
-                if own.any():
-                    names, values = np.append(best[w][0], ids[own]), np.append(best[w][1], scores[own])
-                    top = np.lexsort((names, -values))[:k]
-                    best[w] = names[top], values[top]
-                    if len(top) == k:
-                        floor[w] = values[top[-1]]
-        return best
+        queries = np.array([anchor.vector for anchor in anchors], np.int64).reshape(len(anchors), -1)
+        heaps = [[(-np.inf, 0, -np.inf)] for _ in anchors]
+        while True:
+            opened: dict[int, list[int]] = {}
+            for a, heap in enumerate(heaps):
+                while heap:
+                    high, at, low = heapq.heappop(heap)
+                    if ((anchors[a].floor <= -high) & (anchors[a].ceiling >= low)).any():
+                        opened.setdefault(at, []).append(a)
+                        break
+            if not opened:
+                return
+            for at, who in opened.items():
+                first, last, _, _, child, children = self.nodes[at].tolist()
+                if children:
+                    below = np.arange(child, child + children)
+                    lows, highs = self.bounds(queries[who], below)
+                    for a, low, high in zip(who, lows.tolist(), (-highs).tolist(), strict=True):
+                        for item in zip(high, below.tolist(), low, strict=True):
+                            heapq.heappush(heaps[a], item)
+                else:
+                    self.compared += (last - first) * len(who)
+                    for a, scores in zip(who, self.scores(queries[who], slice(first, last)), strict=True):
+                        fits = (self.labels[first:last] == anchors[a].label) == same
+                        anchors[a].take(self.ids[first:last], scores, fits, k)
+
+
+class Anchor:
+    """An anchor with its windows of scores and the best rows found for each."""
+
+    def __init__(self, name: int, label: int, vector: list[int], windows: list[tuple[int, int]]) -> None:
+        self.name, self.label, self.vector = name, label, vector
+        self.floor, self.ceiling = (np.array(side, np.int64) for side in zip(*windows, strict=True))
+        self.best = [(np.zeros(0, np.int64), np.zeros(0, np.int64)) for _ in windows]
+
+    def take(self, ids: np.ndarray, scores: np.ndarray, fits: np.ndarray, k: int) -> None:
+        """Merge rows into the windows they fall in; a full window's floor rises to its last score."""
+        fits = np.flatnonzero(fits & (scores >= self.floor.min()) & (scores <= self.ceiling.max()) & (ids != self.name))
+        ids, scores = ids[fits], scores[fits]
+        for w, (names, values) in enumerate(self.best):
+            own = np.flatnonzero((scores >= self.floor[w]) & (scores <= self.ceiling[w]))
+            if len(own) > 4 * k:
+                own = own[scores[own] >= np.partition(scores[own], -k)[-k]]
+            if len(own):
+                names, values = np.append(names, ids[own]), np.append(values, scores[own])
+                top = np.lexsort((names, -values))[:k]
+                self.best[w] = names[top], values[top]
+                if len(top) == k:
+                    self.floor[w] = values[top[-1]]
 
 
 _FOUND = "anchor_id long, window int, vec_id long, score long, positive_id long, positive_score long"
@@ -170,15 +195,15 @@ def _searcher(same: bool, k: int):
             for row in range(batch.num_rows):
                 dim, *parts = (batch.column(name)[row].as_py() for name in _ARROW_TREE.names)
                 tree, found = CoverTree(dim, *parts), []
-                for anchor in batch.column("anchors")[row].as_py():
-                    if len(anchor["vector"]) != dim:
-                        continue
-                    windows = anchor["windows"]
-                    spans = [(w["low"], w["high"]) for w in windows]
-                    lists = tree.search(anchor["id"], anchor["label"], np.array(anchor["vector"], np.int64), spans, same, k)
-                    for w, (names, scores) in enumerate(lists):
-                        for name, score in zip(names.tolist(), scores.tolist(), strict=True):
-                            found.append((anchor["id"], w, name, score, windows[w]["vec_id"], windows[w]["score"]))
+                block = [anchor for anchor in batch.column("anchors")[row].as_py() if len(anchor["vector"]) == dim]
+                for start in range(0, len(block), STEP_ANCHORS):
+                    some = block[start : start + STEP_ANCHORS]
+                    searched = [Anchor(a["id"], a["label"], a["vector"], [(w["low"], w["high"]) for w in a["windows"]]) for a in some]
+                    tree.search(searched, same, k)
+                    for anchor, own in zip(some, searched, strict=True):
+                        for w, (window, (names, scores)) in enumerate(zip(anchor["windows"], own.best, strict=True)):
+                            for name, score in zip(names.tolist(), scores.tolist(), strict=True):
+                                found.append((own.name, w, name, score, window["vec_id"], window["score"]))
                 if found:
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found, strict=True), _ARROW_FOUND, strict=True)], schema=_ARROW_FOUND)
 

@@ -167,7 +167,9 @@ def test_cover_trees_skip_what_lies_outside_the_window():
         scores = numbers @ query
         low, high = np.sort(scores)[[-900, -800]]
         best = [i for i in np.lexsort((np.arange(6000), -scores)) if low <= scores[i] <= high][:5]
-        assert tree.search(-1, 0, query, [(int(low), int(high))], True, 5)[0][0].tolist() == best
+        anchor = hard_negatives.Anchor(-1, 0, query.tolist(), [(int(low), int(high))])
+        tree.search([anchor], True, 5)
+        assert anchor.best[0][0].tolist() == best
     assert tree.compared < 0.3 * 50 * 6000
 
 
