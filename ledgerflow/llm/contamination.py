@@ -34,7 +34,7 @@ def _with(value: Column, use) -> Column:
 
 
 def item_passages(tests: DataFrame, width: int = WIDTH) -> DataFrame:
-    """All ``passage`` texts of the items, as folded words with one space between, with ``item_id`` and ``size`` in words."""
+    """All ``passage`` texts of the items, as folded words with one space between: ``item_id``, ``key`` (hash) and ``size``."""
     start = F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - width, F.lit(0)))).alias("start")
     return (
         tests.select("item_id", _words("text").alias("words"))
@@ -42,6 +42,7 @@ def item_passages(tests: DataFrame, width: int = WIDTH) -> DataFrame:
         .select("item_id", "words", start)
         .select("item_id", F.slice("words", F.col("start") + 1, F.lit(width)).alias("own"))
         .select("item_id", _folded(F.array_join("own", " ")).alias("passage"), F.size("own").alias("size"))
+        .withColumn("key", F.xxhash64("passage"))
         .distinct()
     )
 
@@ -56,35 +57,32 @@ def index_terms(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def _candidates(postings: DataFrame, passages: DataFrame, folder: str) -> DataFrame:
-    """Where passages may stand: ``doc_key`` and its ``places`` (start, passage, size).
+    """Where passages may stand: ``doc_key`` and its ``places`` (start, size, and key of the passage).
 
     Each passage is looked up by its rarest word.  Its start there must agree, within ``REACH``, with the start that a
     posting of its second rarest word gives.  Passages with a word that no training text has are left out.
     """
     spark = postings.sparkSession
-    found = passages.select("passage", "size").distinct().withColumn("key", F.xxhash64("passage"))
-    terms = found.select("key", "passage", "size", F.posexplode(F.split("passage", " ")).alias("offset", "word"))
-    counts = postings.groupBy("term").count()
+    postings.groupBy("term").count().write.parquet(f"{folder}/counts")
+    terms = passages.select("key", "size", F.posexplode(F.split("passage", " ")).alias("offset", "word")).distinct()
     ranked = (
         terms.withColumn("term", F.xxhash64("word"))
-        .join(counts, "term")
-        .groupBy("key", "passage", "size")
+        .join(spark.read.parquet(f"{folder}/counts"), "term")
+        .groupBy("key", "size")
         .agg(F.sort_array(F.collect_list(F.struct("count", "term", "offset"))).alias("ranked"))
         .where(F.size("ranked") == F.col("size"))
     )
     first, second = F.col("ranked")[0], F.coalesce(F.get("ranked", F.lit(1)), F.col("ranked")[0])
-    ranked.select(
-        "key", "passage", "size", first["term"].alias("term"), first["offset"].alias("offset"),
-        second["term"].alias("term_2"), second["offset"].alias("offset_2"),
-    ).write.parquet(f"{folder}/leads")
+    lead = [first["term"].alias("term"), first["offset"].alias("offset"), second["term"].alias("term_2"), second["offset"].alias("offset_2")]
+    ranked.select("key", "size", *lead).write.parquet(f"{folder}/leads")
     leads = spark.read.parquet(f"{folder}/leads")
 
     cell = 4 * REACH
     expected = F.col("start") + F.col("offset_2")
     cells = F.sequence(F.floor((expected - REACH) / cell), F.floor((expected + REACH) / cell))
     starts = (
-        postings.join(leads.drop("passage"), "term")
-        .select("doc_key", "key", (F.col("place") - F.col("offset")).alias("start"), F.col("term_2").alias("term"), "offset_2")
+        postings.join(leads, "term")
+        .select("doc_key", "key", "size", (F.col("place") - F.col("offset")).alias("start"), F.col("term_2").alias("term"), "offset_2")
         .withColumn("cell", F.explode(cells))
         .alias("a")
     )
@@ -92,28 +90,17 @@ def _candidates(postings: DataFrame, passages: DataFrame, folder: str) -> DataFr
     seconds = seconds.withColumn("cell", F.floor(F.col("place") / cell)).alias("b")
     same = (F.col("a.doc_key") == F.col("b.doc_key")) & (F.col("a.term") == F.col("b.term")) & (F.col("a.cell") == F.col("b.cell"))
     close = F.abs(F.col("a.start") + F.col("a.offset_2") - F.col("b.place")) <= REACH
-    return (
-        starts.join(seconds, same & close, "left_semi")
-        .select("doc_key", "key", "start")
-        .join(leads.select("key", "passage", "size"), "key")
-        .groupBy("doc_key")
-        .agg(F.collect_set(F.struct("start", "size", "passage")).alias("places"))
-    )
-
-
-def _confirmed(words: Column, places: Column) -> Column:
-    """Keep the places whose passage stands there word for word (``exact``) or with all its words close by."""
+    found = starts.join(seconds, same & close, "left_semi")
+    return found.groupBy("doc_key").agg(F.collect_set(F.struct("start", "size", "key")).alias("places"))
 
-    def judge(p: Column) -> Column:
-        there = _folded(F.array_join(F.slice(words, F.greatest(p["start"], F.lit(0)) + 1, p["size"]), " "))
-        return F.struct(p["start"].alias("start"), (p["start"] + p["size"]).alias("end"), p["passage"].alias("passage"), (there == p["passage"]).alias("exact"))
 
-    def near(p: Column) -> Column:
-        low = F.greatest(p["start"] - REACH, F.lit(0))
-        around = F.split(_folded(F.array_join(F.slice(words, low + 1, p["end"] + REACH - low), " ")), " ")
-        return p["exact"] | (F.size(F.array_except(F.split(p["passage"], " "), around)) == 0)
-
-    return F.filter(F.transform(places, judge), near)
+def _read(words: Column, place: Column) -> Column:
+    """The words at a place and, where they are not the passage that is sought there, those around it too."""
+    low = F.greatest(place["start"] - REACH, F.lit(0))
+    there = _folded(F.array_join(F.slice(words, F.greatest(place["start"], F.lit(0)) + 1, place["size"]), " "))
+    around = _folded(F.array_join(F.slice(words, low + 1, place["start"] + place["size"] + REACH - low), " "))
+    end = place["start"] + place["size"]
+    return F.struct(place["start"].alias("start"), end.alias("end"), place["key"].alias("key"), there.alias("there"), around.alias("around"))
 
 
 def _covered(spans: Column) -> Column:
@@ -136,43 +123,60 @@ def find_test_passages(docs: DataFrame, tests: DataFrame, width: int = WIDTH) ->
     all words of a passage close together, in any order, but no exact one).
 
     Case counts only outside A-Z.  Null and wordless texts have no words and no passages.  A repeated row is judged again
-    each time; items that repeat an id are one item, and items without id mark words but are not listed.  The postings and
-    the places found are stored in the shared folder; they are small enough to send to all tasks, or joined by a shuffle.
+    each time; items that repeat an id are one item, and items without id mark words but are not listed.
+
+    The postings, and places where passages may stand, are stored in the shared folder.  Texts are read twice: for the
+    index, and to confirm the places.  They meet the places by a shuffle, as places grow with the documents.
     """
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "passages")
-    item_passages(tests, width).write.parquet(f"{folder}/tests")
-    passages = spark.read.parquet(f"{folder}/tests")
-    words = passages.select(F.explode(F.split("passage", " ")).alias("word")).select(F.xxhash64("word").alias("term")).distinct()
-    words.write.parquet(f"{folder}/vocabulary")
-    index_terms(docs, spark.read.parquet(f"{folder}/vocabulary")).write.parquet(f"{folder}/postings")
-    _candidates(spark.read.parquet(f"{folder}/postings"), passages, folder).write.parquet(f"{folder}/places")
-
-    judged = _with(
-        _words("text"), lambda w: F.struct(F.size(w).cast("long").alias("n"), F.when(F.col("places").isNotNull(), _confirmed(w, F.col("places"))).alias("at"))
-    )
-    (
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    passages = stored(item_passages(tests, width), "passages")
+    vocabulary = stored(passages.select(F.explode(F.split("passage", " ")).alias("word")).select(F.xxhash64("word").alias("term")).distinct(), "vocabulary")
+    places = stored(_candidates(stored(index_terms(docs, vocabulary), "postings"), passages, folder), "places")
+
+    def read(words: Column) -> Column:
+        return F.struct(F.size(words).cast("long").alias("n_words"), F.transform("places", lambda place: _read(words, place)).alias("places"))
+
+    texts = stored(
         docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("doc_key"))
-        .join(spark.read.parquet(f"{folder}/places"), "doc_key", "left")
-        .select("doc_id", "doc_key", judged.alias("judged"))
-        .select("doc_id", "doc_key", F.col("judged.n").alias("n_words"), F.coalesce("judged.at", F.array()).alias("passages"))
-        .write.parquet(f"{folder}/judged")
+        .join(places.hint("merge"), "doc_key", "left")
+        .select("doc_id", "doc_key", _with(_words("text"), read).alias("found"))
+        .select("doc_id", "doc_key", "found.*"),
+        "texts",
+    )
+    sought = passages.groupBy("key", "passage").agg(F.collect_set(F.col("item_id").cast("string")).alias("items"))
+    exact = F.col("there") == F.col("passage")
+    complete = F.size(F.array_except(F.split("passage", " "), F.split("around", " "))) == 0
+    hits = stored(
+        texts.select("doc_key", F.explode("places").alias("at"))
+        .select("doc_key", "at.*")
+        .join(sought, "key")
+        .where(exact | complete)
+        .select("doc_key", F.struct("start", "end", "passage", exact.alias("exact")).alias("hit"), "items"),
+        "hits",
     )
-    judged = spark.read.parquet(f"{folder}/judged")
-    hits = judged.select("doc_key", F.explode("passages").alias("hit")).select("doc_key", "hit.passage", "hit.exact").distinct()
-    by_item = hits.join(passages, "passage").groupBy("doc_key", F.col("item_id").cast("string").alias("item")).agg(F.max("exact").alias("exact"))
-    listed = by_item.groupBy("doc_key").agg(
+    items = hits.select("doc_key", "hit.exact", F.explode("items").alias("item")).groupBy("doc_key", "item").agg(F.max("exact").alias("exact"))
+    named = items.groupBy("doc_key").agg(
         F.sort_array(F.collect_list(F.when(F.col("exact"), F.col("item")))).alias("items"),
         F.sort_array(F.collect_list(F.when(~F.col("exact"), F.col("item")))).alias("near_items"),
     )
-    listed.write.parquet(f"{folder}/items")
-    none = F.array().cast("array<string>")
-    return judged.join(spark.read.parquet(f"{folder}/items"), "doc_key", "left").select(
-        "doc_id",
-        "n_words",
-        _covered(F.filter("passages", lambda p: p["exact"])).cast("long").alias("n_hit"),
-        "passages",
-        F.coalesce("items", none).alias("items"),
-        F.coalesce("near_items", none).alias("near_items"),
+    listed = hits.groupBy("doc_key").agg(F.array_sort(F.collect_set("hit")).alias("passages")).join(named, "doc_key", "left")
+    nothing = F.array().cast("array<string>")
+    return (
+        texts.select("doc_id", "doc_key", "n_words")
+        .join(stored(listed, "listed"), "doc_key", "left")
+        .select(
+            "doc_id",
+            "n_words",
+            F.coalesce(_covered(F.filter("passages", lambda p: p["exact"])), F.lit(0)).cast("long").alias("n_hit"),
+            F.coalesce("passages", F.array()).alias("passages"),
+            F.coalesce("items", nothing).alias("items"),
+            F.coalesce("near_items", nothing).alias("near_items"),
+        )
     )
 
 
