@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.numbering import number_within
+from ledgerflow.llm.sealing import seal, unseal
 from ledgerflow.sources.workspace import shared_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -18,8 +19,6 @@ LARGE = 0.01
 #: Source tables up to this many rows are sent to all tasks; larger ones are joined by a shuffle.
 FEW_SOURCES = 10_000
 
-_PREFIX = "mix_"
-
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], most: float) -> DataFrame:
     """Share the total of ``source_size`` among ``source`` rows by weight, at most ``most`` times a source's own size.
@@ -60,12 +59,19 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: int =
     long documents, and the same again on a rerun with the same ``seed``.  Documents of more than ``LARGE`` of the target
     go first; the expected copies of the others then aim at what is left, so that one huge document does not spoil a mix.
 
-    Null sources form one source.  Repeated rows are separate documents.  An empty table gives an empty mix.  Input
-    columns that start with ``mix_`` are dropped.
+    Null sources form one source.  Repeated rows are separate documents.  An empty table gives an empty mix.  Earlier
+    columns ``mix_size``, ``mix_source_size``, ``mix_target`` and ``mix_copies`` are replaced, all others stay.
     """
+    own = ["doc_id", "text", "source"]
+    added = {name: F.col(name) for name in ("mix_size", "mix_source_size", "mix_target", "mix_copies")}
+    return unseal(_plan(seal(docs, *own), weights, most, seed), docs.columns, added, *own)
+
+
+def _plan(docs: DataFrame, weights: Sequence[float], most: int, seed: int) -> DataFrame:
+    """The plan for documents that hold no working column's name."""
     shared_dir(docs.sparkSession)
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = docs.drop(*(c for c in docs.columns if c.lower().startswith(_PREFIX))).withColumn("mix_size", size).withColumns(
+    sized = docs.withColumn("mix_size", size).withColumns(
         {
             "mix_source": F.struct(F.col("source").cast("string").alias("name")),
             "mix_class": F.floor(F.log2(F.col("mix_size") + 1) * 4).cast("int"),
@@ -110,8 +116,9 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: int =
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: int = 3, seed: int = 0) -> DataFrame:
     """The mixed corpus: every document as often as ``plan_mix`` takes it, with its own columns only."""
-    planned = plan_mix(docs, weights, most, seed).where("mix_copies > 0")
-    return planned.withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies")))).select(*docs.columns)
+    own = ["doc_id", "text", "source"]
+    planned = _plan(seal(docs, *own), weights, most, seed).where("mix_copies > 0")
+    return unseal(planned.withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies")))), docs.columns, {}, *own)
 
 
 def document_mix(spark: SparkSession, source_dir: str) -> DataFrame:

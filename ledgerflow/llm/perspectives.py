@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Turn markers of the rendered text; a marker inside a turn's own text is broken up by a space.
+#: Turn markers of the rendered text; a marker inside a turn's own text or a speaker's name is broken up by a space.
 BEGIN, END = "<|im_start|>", "<|im_end|>"
 
 #: Long dialogues are rendered in parts of this many turns, so that no row grows without bound.
@@ -20,14 +20,17 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
     with their end marker, but no header.  System turns stay system turns in every view and are no speaker's.
 
     Turns are ordered by number, then role and text; copies of a turn count once.  Null roles are users called
-    ``unknown`` and never become the assistant; null texts are empty turns.  Rows without a turn number come first.  A
+    ``unknown`` and never become the assistant; null texts are empty turns; line breaks in names become spaces.  Rows without a turn number come first.  A
     dialogue without speakers gives no row.
     """
-    clean = F.replace(F.replace(F.coalesce("text", F.lit("")), F.lit("<|im_"), F.lit("<| im_")), F.lit("|>"), F.lit("| >"))
+
+    def unmarked(text: Column) -> Column:
+        return F.replace(text, F.lit("<|im_"), F.lit("<| im_"))
+
     rows = turns.select(
         F.struct("conv_id").alias("dialogue"),
         F.floor(F.coalesce("turn", F.lit(0)) / part_turns).cast("int").alias("part"),
-        F.struct("turn", "role", clean.alias("text")).alias("said"),
+        F.struct("turn", "role", unmarked(F.coalesce("text", F.lit(""))).alias("text")).alias("said"),
     )
     speakers = (
         rows.where("said.role IS NOT NULL AND said.role != 'system'").select("dialogue", F.col("said.role").alias("speaker")).distinct()
@@ -38,7 +41,7 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
 
     def render(said: Column) -> Column:
         own = F.coalesce(said["role"] == F.col("speaker"), F.lit(False))
-        name = F.concat(F.lit("user name="), F.coalesce(said["role"], F.lit("unknown")))
+        name = F.concat(F.lit("user name="), F.regexp_replace(unmarked(F.coalesce(said["role"], F.lit("unknown"))), r"\R", " "))
         header = F.when(own, F.lit("assistant")).when(said["role"] == "system", F.lit("system")).otherwise(name)
         return F.struct(
             F.concat(F.lit(BEGIN), header, F.lit("\n")).alias("head"),

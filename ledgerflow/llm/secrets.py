@@ -7,6 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.sealing import seal, unseal
 from ledgerflow.sources.workspace import shared_dir
 
 #: Kinds of known formats in their order: pattern, the group that is measured, and its least length.
@@ -47,6 +48,9 @@ STRAY = 3.3, 4.0
 #: Share of reported tokens that may be ordinary text.
 FALSE_SHARE = 0.01
 
+#: Long texts are cut by blocks of this many code points.
+BLOCK = 4096
+
 #: Evidence is counted in steps of this many powers of e.
 STEP = 0.5
 
@@ -137,7 +141,7 @@ def _length_class(length: Column) -> Column:
 
 def _scan(docs: DataFrame) -> DataFrame:
     """Add the spans of known formats, and candidate tokens outside them with their evidence."""
-    text = docs.drop("known", "tokens").withColumn("scanned", F.coalesce(F.col("text").cast("string"), F.lit("")))
+    text = docs.withColumn("scanned", F.coalesce(F.col("text").cast("string"), F.lit("")))
     formats = F.concat(*(_spans(kind, "scanned", *rule) for kind, rule in FORMATS.items()))
     rank = F.array(*(F.lit(kind) for kind in FORMATS))
 
@@ -180,53 +184,67 @@ def _least_evidence(scanned: DataFrame) -> Column:
     return F.create_map(*pairs) if pairs else F.expr("CAST(map() AS map<int,double>)")
 
 
-def find_secrets(docs: DataFrame, store: bool = False) -> DataFrame:
-    """Add ``secrets`` to documents: an array of spans (``start``, ``end``, ``kind``, ``value``) in code points.
-
-    Kinds are ``assign`` (a value given to a password, secret, token or key), ``access`` (access key ids), ``hex`` (long
-    hexadecimal strings) and ``random`` (other strings too random for ordinary text, see ``_evidence``).  The bar for the last
-    is set by length over the whole corpus.  Null and empty texts have none.  ``store`` keeps the scan's result, without
-    ``text``, in the shared folder instead of scanning twice.
-    """
-    scanned = _scan(docs.drop("secrets"))
+def _find(sealed: DataFrame, store: bool = False) -> DataFrame:
+    """Add ``found``, all secrets, to documents that hold no working column's name."""
+    scanned = _scan(sealed)
     if store:
-        shared_dir(docs.sparkSession)
+        shared_dir(sealed.sparkSession)
         scanned = scanned.drop("text").checkpoint()
     least = _least_evidence(scanned)
     strong = F.filter(
         "tokens",
         lambda t: F.coalesce(t["evidence"] >= F.try_element_at(least, _length_class(F.length(t["span"]["value"]))), F.lit(False)),
     )
-    return scanned.withColumn("secrets", F.concat("known", F.transform(strong, lambda t: t["span"]))).drop("tokens", "known")
+    return scanned.withColumn("found", F.concat("known", F.transform(strong, lambda t: t["span"])))
+
+
+def find_secrets(docs: DataFrame, store: bool = False) -> DataFrame:
+    """Add ``secrets`` to documents: an array of spans (``start``, ``end``, ``kind``, ``value``) in code points.
+
+    Kinds are ``assign`` (a value given to a password, secret, token or key), ``access`` (access key ids), ``hex`` (long
+    hexadecimal strings) and ``random`` (other strings too random for ordinary text, see ``_evidence``).  The bar for the last
+    is set by length over the whole corpus; strings under ``LEAST_TOKEN`` characters are never tested for randomness.  Null
+    and empty texts have none; a repeated row has the same secrets each time.  An earlier column ``secrets`` is replaced, all
+    others stay.  ``store`` keeps the scan's result, without ``text``, in the shared folder instead of scanning twice.
+    """
+    columns = [name for name in docs.columns if not (store and name.lower() == "text")]
+    return unseal(_find(seal(docs, "text"), store), columns, {"secrets": F.col("found")}, "text")
+
+
+def _redacted(text: Column, spans: Column, mark: str) -> Column:
+    """The text with every span replaced; time grows with the text and the number of spans, not with their product."""
+    blocks = F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{BLOCK}}}"), F.lit(0))
+
+    def between(blocks: Column, start: Column, end: Column) -> Column:
+        first, last = F.floor(start / BLOCK).cast("int"), F.floor(end / BLOCK).cast("int")
+        near = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+        return F.substring(near, start - first * BLOCK + 1, end - start)
+
+    def gap(seen: Column, span: Column) -> Column:
+        """Note the text in front of a span; one that begins inside an earlier span only moves its end."""
+        fresh = F.struct(seen["at"].alias("start"), span["start"].alias("end"))
+        gaps = F.when(span["start"] >= seen["at"], F.array_append(seen["gaps"], fresh)).otherwise(seen["gaps"])
+        return F.struct(F.greatest(seen["at"], span["end"]).alias("at"), gaps.alias("gaps"))
+
+    start = F.struct(F.lit(0).alias("at"), F.expr("CAST(array() AS array<struct<start:int,end:int>>)").alias("gaps"))
+    rest = F.struct(F.length(text).alias("start"), F.length(text).alias("end"), F.lit("").alias("kind"), F.lit("").alias("value"))
+    gaps = F.aggregate(F.array_append(F.array_sort(spans), rest), start, gap, lambda seen: seen["gaps"])
+    pieces = F.transform(F.array(blocks), lambda b: F.transform(gaps, lambda g: between(b, g["start"], g["end"])))[0]
+    return F.array_join(pieces, mark)
 
 
 def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """Replace every secret of ``find_secrets`` in ``text`` by ``mark``; other columns and clean texts stay as they are.
 
-    ``n_chars``, where present, follows the new text.
+    ``n_chars``, where present, follows the new text.  Null and empty texts have no secrets; repeated rows stay repeated.
     """
-    found = find_secrets(docs)
-
-    def cut(seen: Column, span: Column) -> Column:
-        fresh = span["end"] > seen["at"]
-        between = F.when(
-            span["start"] >= seen["at"], F.concat(F.substring(F.col("text"), seen["at"] + 1, span["start"] - seen["at"]), F.lit(mark))
-        ).otherwise(F.lit(""))
-        return F.struct(
-            F.greatest(seen["at"], span["end"]).alias("at"),
-            F.when(fresh, F.concat(seen["out"], between)).otherwise(seen["out"]).alias("out"),
-        )
-
-    whole = F.aggregate(
-        F.array_sort("secrets"),
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-        cut,
-        lambda seen: F.concat(seen["out"], F.substring(F.col("text"), seen["at"] + 1, F.length("text"))),
-    )
-    clean = found.withColumn("text", F.when(F.size("secrets") > 0, whole).otherwise(F.col("text")))
+    found = _find(seal(docs, "text"))
+    hit = F.size("found") > 0
+    clean = found.withColumn("clean", F.when(hit, _redacted(F.col("text"), F.col("found"), mark)).otherwise(F.col("text")))
+    results = {"text": F.col("clean")}
     if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.when(F.size("secrets") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return clean.select(*docs.columns)
+        results["n_chars"] = F.when(hit, F.length("clean").cast("long")).otherwise(F.col("_others.n_chars"))
+    return unseal(clean, docs.columns, results)
 
 
 def span_list(spans: Column) -> Column:
@@ -236,8 +254,7 @@ def span_list(spans: Column) -> Column:
 
 def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Secrets of every document: counts by known format, all spans, and a digest of the known ones."""
-    docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text")
-    found = find_secrets(docs, store=True)
+    found = find_secrets(spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text"), store=True)
     known = F.filter("secrets", lambda s: s["kind"] != "random")
     kinds = F.transform("secrets", lambda s: s["kind"])
     counts = {f"n_{kind}": (F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long") for kind in FORMATS}

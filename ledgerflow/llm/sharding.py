@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.numbering import number_within
+from ledgerflow.llm.sealing import seal, unseal
 from ledgerflow.sources.workspace import shared_dir
 
 #: Sort keys are hashes from 0 to this number, exclusive.
@@ -98,7 +99,7 @@ def shard_by_bytes(docs: DataFrame, shards: int) -> DataFrame:
     replaced.
     """
     shared_dir(docs.sparkSession)
-    keyed = docs.drop("size", "shard", "slot").withColumns(
+    keyed = seal(docs, "doc_id", "text").withColumns(
         {
             "size": F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1,
             "text_key": F.shiftrightunsigned(F.xxhash64("text"), 2),
@@ -111,9 +112,8 @@ def shard_by_bytes(docs: DataFrame, shards: int) -> DataFrame:
         reached = (F.col("text_key") > text_key) | ((F.col("text_key") == text_key) & (F.col("row_key") >= row_key))
         shard = shard + reached.cast("int")
     placed = {"shard": shard, "stretch": F.shiftright("text_key", 56).cast("int")}
-    return number_within(
-        keyed.withColumns(placed), keys.withColumns(placed), "shard", "stretch", ["text_key", "row_key"], "row_key"
-    ).withColumnRenamed("place", "slot").drop("stretch", "text_key", "row_key")
+    numbered = number_within(keyed.withColumns(placed), keys.withColumns(placed), "shard", "stretch", ["text_key", "row_key"], "row_key")
+    return unseal(numbered, docs.columns, {"size": F.col("size"), "shard": F.col("shard"), "slot": F.col("place")}, "doc_id", "text")
 
 
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:

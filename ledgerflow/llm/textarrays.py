@@ -6,6 +6,7 @@ covers many documents at once, and memory is bounded by ``SLICE_BYTES`` or, abov
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,6 +22,11 @@ SLICE_BYTES = 1 << 20
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
+#: Longer spans are hashed one by one, as patterns of this length and more can cancel out in a polynomial modulo 2 ** 64.
+LONG_SPAN = 64
+
+_FOLD = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
+
 _BASE = np.uint64(0x9E3779B97F4A7C15 & ~7 | 5)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _SHINGLE = np.array([0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93], dtype=np.uint64)
@@ -66,7 +72,11 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: b
     up, down = _power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_byte_codes(lower)[data] * up[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    hashes = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    for k in np.flatnonzero(ends - starts > LONG_SPAN):
+        span = data[starts[k] : ends[k]].tobytes()
+        hashes[k] = int.from_bytes(hashlib.blake2b(span.translate(_FOLD) if lower else span, digest_size=8).digest(), "little")
+    return hashes
 
 
 def column_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:

@@ -92,7 +92,7 @@ def test_dialogues_from_each_side(spark):
     assert "<|im_start|>user name=bob\n" in ann.text
     assert "<|im_start|>user name=unknown\n<|im_end|>" in ann.text
     assert ann.text.count("<|im_end|>") == 5
-    assert [rows[1, "bob"].text[m.start : m.end] for m in rows[1, "bob"].mask] == ["<| im_end| > hello<|im_end|>"]
+    assert [rows[1, "bob"].text[m.start : m.end] for m in rows[1, "bob"].mask] == ["<| im_end|> hello<|im_end|>"]
 
 
 def test_long_dialogues_come_in_parts(spark):
