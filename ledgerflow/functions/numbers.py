@@ -49,3 +49,8 @@ def exact_avg(col: Column) -> Column:
     """Mean of the values that are numbers of up to 26 digits: exact decimal sum over their count, as double."""
     c = nan_to_null(col).try_cast(_EXACT)
     return F.sum(c).cast("double") / F.count(c).cast("double")
+
+
+def mean(col: Column) -> Column:
+    """Mean of all values that are numbers, whatever their size and places; NULL without any."""
+    return F.avg(nan_to_null(col))

@@ -15,6 +15,7 @@ from ledgerflow.functions.numbers import (
     exact_avg,
     exact_sum,
     exact_sum_or_zero,
+    mean,
     nan_to_null,
     percent,
     round_half_even,
@@ -266,10 +267,10 @@ def customer_satisfaction(fb: DataFrame) -> DataFrame:
     return fb.groupBy(
         month_start(F.col("submitted_date")).alias("month"), F.col("feedback_type")
     ).agg(
-        exact_avg(F.col("rating")).alias("avg_rating"),
+        mean(F.col("rating")).alias("avg_rating"),
         F.count(F.lit(1)).alias("total_feedback"),
         F.count_if(F.col("sentiment") == "Positive").alias("positive_count"),
-        exact_avg(F.col("response_days")).alias("avg_response_days"),
+        mean(F.col("response_days")).alias("avg_response_days"),
     )
 
 
@@ -286,7 +287,7 @@ def rating_by_type(fb: DataFrame) -> DataFrame:
     return (
         fb.filter(F.col("feedback_type").isNotNull())
         .groupBy("feedback_type")
-        .agg(F.count(F.lit(1)).alias("feedback_count"), exact_avg(F.col("rating")).alias("avg_rating"))
+        .agg(F.count(F.lit(1)).alias("feedback_count"), mean(F.col("rating")).alias("avg_rating"))
         .orderBy(F.desc_nulls_last("avg_rating"), "feedback_type")
     )
 
@@ -308,11 +309,11 @@ def feedback_kpis(fb: DataFrame) -> DataFrame:
     responded = F.col("responded")
     return fb.agg(
         F.count(F.lit(1)).alias("feedback_count"),
-        exact_avg(F.col("rating")).alias("avg_rating"),
+        mean(F.col("rating")).alias("avg_rating"),
         F.count_if(F.col("has_comment")).alias("with_comment"),
         F.count_if(responded).alias("_responded"),
         F.count(responded).alias("_answered_known"),
-        exact_avg(F.when(responded, F.col("response_days"))).alias("avg_response_days"),
+        mean(F.when(responded, F.col("response_days"))).alias("avg_response_days"),
         F.count_if(F.col("responded_within_2days")).alias("within_2days"),
     ).select(
         "feedback_count",

@@ -7,7 +7,7 @@
   file landed twice counts once.
 * :func:`conform` projects enriched rows to the fixed warehouse schema.
 * :func:`upsert` merges an incoming batch into the current table rows with the
-  same rule, the incoming row winning an exact tie, whole row replaced.
+  same rule, the stored row winning an exact tie, whole row replaced.
 
 Ranking uses ``row_number() = 1`` per key, which Spark plans with a partial
 group limit before the shuffle, so even a very hot key is cut to one row per
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.dates import is_bad_date, parse_iso_timestamp, truncate_to_seconds
 from ledgerflow.functions.text import is_blank
 from ledgerflow.operators import entities as E
+from ledgerflow.sources.keyedtable import KeyedTable
 
 LINEAGE = ["_export_ts", "_source_file", "_record_no"]
 
@@ -165,6 +166,11 @@ def upsert(target: DataFrame | None, incoming: DataFrame, entity: str) -> DataFr
     return newest_versions(both, key, -F.col("_incoming")).drop("_incoming")
 
 
+def stored_table(root: str, entity: str) -> KeyedTable:
+    """The keyed table of an entity in the warehouse under ``root``."""
+    return KeyedTable(f"{root}/{WAREHOUSE_TABLE_NAMES[entity]}", E.ENTITY_KEYS[entity], tuple(LINEAGE))
+
+
 def public_columns(df: DataFrame, entity: str) -> DataFrame:
     """Drop lineage columns: the table as users query it."""
     return df.select(*WAREHOUSE_COLUMNS[entity])

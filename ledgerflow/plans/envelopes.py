@@ -12,7 +12,6 @@ from ledgerflow.operators import envelopes as V
 from ledgerflow.operators import staging as S
 from ledgerflow.operators import warehouse as W
 from ledgerflow.plans import loading as L
-from ledgerflow.sources import keyedtable as K
 from ledgerflow.sources import tablestore as T
 from ledgerflow.sources.landed import ENTITY_TABLES, read_records, read_table
 from ledgerflow.sources.workspace import new_run_dir
@@ -54,7 +53,7 @@ def load_envelopes(spark: SparkSession, files: DataFrame, warehouse_root: str) -
     verdicts = []
     for entity in L.ENTITIES:
         L.upsert_entity(spark, landed, warehouse_root, entity)
-        current = K.read_rows(spark, layout.table(entity)).groupBy(F.col("_source_file").alias("source_file")).agg(F.count("*").alias("current"))
+        current = layout.table(entity).read(spark).groupBy(F.col("_source_file").alias("source_file")).agg(F.count("*").alias("current"))
         refused = read_records(spark, landed, entity).groupBy("source_file").agg(F.count(W.reject_reason(entity)).alias("rejected"))
         verdicts.append(refused.join(current, "source_file", "left").select(F.lit(entity).alias("entity"), "source_file", "rejected", F.coalesce("current", F.lit(0)).alias("current")))
     L.append_load_history(spark, L.history_rows(spark, landed), layout.load_history)
@@ -72,7 +71,6 @@ def load_through_staging(spark: SparkSession, files: DataFrame, warehouse_root:
 
     Batches under ``threshold`` are written to ``held_back`` whole; an id keeps its newest version among passing batches.
     """
-    layout = L.WarehouseLayout(warehouse_root)
     landed, run = new_run_dir(spark, "landed"), new_run_dir(spark, "staging")
     unknown = land_envelopes(files, landed).where(~F.col("entity").isin(L.ENTITIES)).count()
     if unknown:
@@ -88,7 +86,7 @@ def load_through_staging(spark: SparkSession, files: DataFrame, warehouse_root:
         staged.join(verdicts.where("NOT passed"), "source_file", "left_semi").write.parquet(f"{run}/held_back/{entity}")
         passing = staged.join(verdicts.where("passed"), "source_file", "left_semi").where("reject_reason IS NULL")
         newest = W.newest_versions(W.with_version(passing, exports), E.ENTITY_KEYS[entity])
-        table = L.merge_rows(spark, W.conform(newest, entity), layout.table(entity), entity)
+        table = L.merge_rows(spark, W.conform(newest, entity), warehouse_root, entity)
         months.append(
             table.groupBy(F.lit(entity).alias("entity"), F.date_format(MONTHS[entity], "yyyy-MM").alias("month")).agg(
                 F.count("*").alias("records"), F.count_if(F.col(FLAGS[entity])).alias("flagged")

@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import entities as E
-from ledgerflow.operators import reports as R
 from ledgerflow.operators import staging as S
 from ledgerflow.functions.dates import parse_iso_timestamp
 from ledgerflow.operators import warehouse as W
+from ledgerflow.operators.totals import SALES
 from ledgerflow.plans.sqlparts import (
     CURRENT_OPPS,
     FB_REJECT,
@@ -30,8 +30,9 @@ from ledgerflow.plans.sqlparts import (
     xavg,
     xsum,
 )
-from ledgerflow.sources import keyedtable as K
+from ledgerflow.plans.summaries import refresh_summary
 from ledgerflow.sources import tablestore as T
+from ledgerflow.sources.keyedtable import KeyedTable
 from ledgerflow.sources.landed import read_records, read_table
 from ledgerflow.sources.workspace import new_run_dir
 
@@ -44,8 +45,8 @@ class WarehouseLayout:
 
     root: str
 
-    def table(self, entity: str) -> str:
-        return f"{self.root}/{W.WAREHOUSE_TABLE_NAMES[entity]}"
+    def table(self, entity: str) -> KeyedTable:
+        return W.stored_table(self.root, entity)
 
     @property
     def load_history(self) -> str:
@@ -129,10 +130,19 @@ FROM (SELECT DISTINCT ON (source_file, record_no) * FROM inventory_records)
 # --- warehouse tables --------------------------------------------------------
 
 
-def merge_rows(spark: SparkSession, incoming: DataFrame, table_dir: str, entity: str) -> DataFrame:
+def merge_rows(spark: SparkSession, incoming: DataFrame, warehouse_root: str, entity: str) -> DataFrame:
     """Upsert conformed rows into a warehouse table; returns it as users see it."""
-    K.merge(incoming, table_dir, E.ENTITY_KEYS[entity], lambda stored, new: W.upsert(stored, new, entity))
-    return W.public_columns(K.read_rows(spark, table_dir), entity)
+    table = W.stored_table(warehouse_root, entity)
+    table.append(incoming)
+    return W.public_columns(table.read(spark), entity)
+
+
+def fold_warehouse(spark: SparkSession, warehouse_root: str) -> dict[str, int]:
+    """Write the current rows of every table together, so that readers need not look through all earlier loads.
+
+    Run it now and then; loads and reports give the same results before and after.  Returns the last load of each entity.
+    """
+    return {entity: W.stored_table(warehouse_root, entity).fold(spark) for entity in ENTITIES}
 
 
 def upsert_entity(
@@ -145,16 +155,15 @@ def upsert_entity(
 ) -> DataFrame:
     """Upsert one entity's export records into its warehouse table; with ``batches``, only those source files' records.
 
-    Only the buckets that hold incoming keys are written; readers switch to
-    them after the write committed.  Returns the table as users see it.
+    Only the incoming rows are written; readers see them after the write
+    committed.  Returns the table as users see it.
     """
-    layout = WarehouseLayout(warehouse_root)
     records = read_records(spark, source_dir, entity)
     if batches is not None:
         records = records.join(batches.select("source_file").distinct(), "source_file", "left_semi")
     exports = read_table(spark, source_dir, "exports")
     incoming = W.current_rows(records, exports, entity, run_ts)
-    return merge_rows(spark, incoming, layout.table(entity), entity)
+    return merge_rows(spark, incoming, warehouse_root, entity)
 
 
 def warehouse_opportunities(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -433,13 +442,10 @@ def run_daily_load(
     T.write_new_version(unreadable_exports(checks), layout.unreadable)
     stage_batches(spark, source_dir, f"{warehouse_root}/staged")
     T.write_new_version(all_rejects(spark, source_dir), layout.rejects)
-    opps = None
     for entity in ENTITIES:
-        table = upsert_entity(spark, source_dir, warehouse_root, entity, ts_col)
-        if entity == "opportunities":
-            opps = table
+        upsert_entity(spark, source_dir, warehouse_root, entity, ts_col)
     append_load_history(spark, history_rows(spark, source_dir, ts_col), layout.load_history)
-    summary = R.sales_summary(opps).withColumn("generated_at", ts_col)
+    summary = refresh_summary(spark, warehouse_root, SALES).withColumn("generated_at", ts_col)
     path = T.write_new_version(summary, layout.sales_summary)
     return spark.read.parquet(path).drop("generated_at")
 

@@ -1,74 +1,72 @@
-"""Keyed tables in buckets: a load rewrites only the buckets that hold its keys.
+"""Keyed tables that grow by their loads.
 
-A row's bucket is a hash of its key.  Each load writes new folders for the buckets it touches, then a small list of the
-folder that is current for every bucket, as a new version (:mod:`ledgerflow.sources.tablestore`).  Readers follow the newest
-complete list, so they see a load as a whole or not at all.  Earlier folders stay for readers that still use them.
+Each load appends its rows in a folder of its own, so it writes what arrives and nothing else.  Readers take the newest row of
+every key over all loads.  :meth:`KeyedTable.fold` now and then writes the current rows together; readers then start from there.
+Folders are switched to when their write has finished, and earlier ones stay for readers that still use them.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ledgerflow.sources import tablestore
 
-#: Buckets of a new table; the number stays with the table.  Large buckets are written by many tasks.
-BUCKETS = 32
-
-
-def _bucket(key: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
-def _current(spark: SparkSession, table_dir: str) -> tuple[dict[int, str], StructType] | None:
-    """Folder of every bucket (null for an empty one) and the table's columns; the list has as many rows as buckets."""
-    listed = tablestore.read_current(spark, table_dir)
-    if listed is None:
-        return None
-    rows = listed.collect()
-    return {row["bucket"]: row["folder"] for row in rows}, StructType.fromJson(json.loads(rows[0]["columns"]))
-
-
-def _read(spark: SparkSession, table_dir: str, folders: list[str | None], columns: StructType) -> DataFrame:
-    paths = [f"{table_dir}/{folder}" for folder in folders if folder]
-    return spark.read.schema(columns).parquet(*paths) if paths else spark.createDataFrame([], columns)
-
-
-def read_rows(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """All current rows, or None where there is no table yet."""
-    current = _current(spark, table_dir)
-    return None if current is None else _read(spark, table_dir, list(current[0].values()), current[1])
-
-
-def merge(
-    incoming: DataFrame, table_dir: str, key: str, combine: Callable[[DataFrame | None, DataFrame], DataFrame], buckets: int = BUCKETS
-) -> list[int]:
-    """Merge rows into the table and return the numbers of the buckets written.
-
-    ``combine`` gets the stored rows of these buckets (None for a new table) and the incoming rows.  ``buckets`` counts for a new
-    table only.  One load at a time may write to a table.
-    """
-    spark = incoming.sparkSession
-    found = _current(spark, table_dir)
-    if found is None:
-        current, stored, touched = dict.fromkeys(range(buckets)), None, list(range(buckets))
-    else:
-        current = found[0]
-        touched = sorted(row[0] for row in incoming.select(_bucket(key, len(current))).distinct().collect())
-        stored = _read(spark, table_dir, [current[b] for b in touched], found[1])
-    if not touched:
-        return []
-    load = f"rows/{uuid.uuid4().hex}"
-    merged = combine(stored, incoming)
-    columns = json.dumps(merged.schema.jsonValue())
-    merged.withColumn("_bucket", _bucket(key, len(current))).hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(f"{table_dir}/{load}")
-    written = {b: f"{load}/_bucket={b}" for b in touched if tablestore.path_exists(spark, f"{table_dir}/{load}/_bucket={b}")}
-    folders = current | dict.fromkeys(touched) | written
-    listed = spark.createDataFrame([(b, folder, columns) for b, folder in folders.items()], "bucket int, folder string, columns string")
-    tablestore.write_new_version(listed.coalesce(1), table_dir)
-    return touched
+_LOAD = "v"
+
+#: A fold's number is that of its last load times this, plus the failed attempts before it.
+_ATTEMPTS = 1000
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table under ``path`` with one current row for each ``key``: the greatest by ``newest``, then the first loaded."""
+
+    path: str
+    key: str
+    newest: tuple[str, ...]
+
+    def append(self, rows: DataFrame) -> None:
+        """Add a load, which holds each key once.  One load at a time may write to a table."""
+        tablestore.write_new_version(rows, f"{self.path}/loads")
+
+    def last_load(self, spark: SparkSession) -> int:
+        """Number of the newest load, 0 for none."""
+        return max((number for number, _ in tablestore.complete_versions(spark, f"{self.path}/loads")), default=0)
+
+    def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame | None:
+        """The current rows, or those as of load ``upto``; None where there are none yet.
+
+        After a fold, or with a single load, no row needs to move.
+        """
+        last = self.last_load(spark) if upto is None else upto
+        folded = [(number // _ATTEMPTS, path) for number, path in tablestore.complete_versions(spark, f"{self.path}/folds")]
+        start, base = max(((number, path) for number, path in folded if number <= last), default=(0, None))
+        later = self.loads(spark, start, last)
+        if base is None:
+            return later if later is None else later.drop(_LOAD) if last == 1 else self.current(later).drop(_LOAD)
+        rows = spark.read.parquet(base)
+        return rows if later is None else self.current(later.unionByName(rows.withColumn(_LOAD, F.lit(0)))).drop(_LOAD)
+
+    def loads(self, spark: SparkSession, after: int, upto: int) -> DataFrame | None:
+        """All rows of the loads after ``after`` and up to ``upto``, with the number of their load in ``v``."""
+        paths = [path for number, path in tablestore.complete_versions(spark, f"{self.path}/loads") if after < number <= upto]
+        return spark.read.option("basePath", f"{self.path}/loads").parquet(*paths) if paths else None
+
+    def current(self, rows: DataFrame) -> DataFrame:
+        """The current row of every key among rows of several loads."""
+        order = Window.partitionBy(self.key).orderBy(*(F.desc_nulls_last(name) for name in self.newest), _LOAD)
+        return rows.withColumn("_place", F.row_number().over(order)).where("_place = 1").drop("_place")
+
+    def fold(self, spark: SparkSession) -> int:
+        """Write the current rows together and return the number of the last load among them."""
+        last = self.last_load(spark)
+        folds = f"{self.path}/folds"
+        if last and not any(number // _ATTEMPTS == last for number, _ in tablestore.complete_versions(spark, folds)):
+            number = last * _ATTEMPTS
+            while tablestore.path_exists(spark, f"{folds}/v={number}"):
+                number += 1
+            self.read(spark, last).write.parquet(f"{folds}/v={number}")
+        return last

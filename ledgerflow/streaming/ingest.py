@@ -3,9 +3,9 @@
 Each entity's records folder is read as a file stream with a fixed schema;
 ``trigger(availableNow=True)`` processes whatever has landed and stops, and
 the checkpoint remembers finished files, so a restart reprocesses none.
-Every micro-batch upserts into the buckets of the warehouse table that hold its
-keys and appends load history for files not logged before, so a
-replayed micro-batch changes nothing.  Export files must land in the
+Every micro-batch appends its rows to the warehouse table, whose readers take the
+newest version of each key, and appends load history for files not logged
+before, so a replayed micro-batch changes nothing.  Export files must land in the
 ``exports`` folder before their records.
 """
 
@@ -18,34 +18,27 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import reports as R
 from ledgerflow.operators import warehouse as W
-from ledgerflow.operators.entities import ENTITY_KEYS
-from ledgerflow.sources import keyedtable as K
 from ledgerflow.sources import tablestore as TS
 from ledgerflow.sources.landed import ENTITY_TABLES, EXPORTS_SCHEMA, RECORD_SCHEMAS
 
 
-def _table_dir(warehouse_root: str, entity: str) -> str:
-    return f"{warehouse_root}/{W.WAREHOUSE_TABLE_NAMES[entity]}"
-
-
 def _upsert_batch(spark: SparkSession, batch: DataFrame, landing_dir: str, warehouse_root: str, entity: str) -> None:
     run_ts = F.lit(dt.datetime.now().replace(microsecond=0)).cast("timestamp_ntz")
     exports = spark.read.schema(EXPORTS_SCHEMA).parquet(f"{landing_dir}/exports")
     incoming = W.current_rows(batch, exports, entity, run_ts)
-    table_dir = _table_dir(warehouse_root, entity)
-    K.merge(incoming, table_dir, ENTITY_KEYS[entity], lambda stored, new: W.upsert(stored, new, entity))
+    W.stored_table(warehouse_root, entity).append(incoming)
     # Each entity appends to its own partition folder of the history table, so
     # the entity streams never write into the same folder at once.
     history_dir = f"{warehouse_root}/load_history/entity={entity}"
     rows = W.load_history_rows(batch, entity, run_ts)
-    if TS.path_exists(spark, history_dir):
+    if TS.path_exists(spark, f"{history_dir}/_SUCCESS"):  # a first write that was cut off leaves none
         logged = spark.read.parquet(history_dir).select("source_file")
         rows = rows.join(logged, ["source_file"], "left_anti")
     TS.append(rows.drop("entity"), history_dir)
 
 
 def _satisfaction_report(spark: SparkSession, warehouse_root: str) -> None:
-    current = K.read_rows(spark, _table_dir(warehouse_root, "feedback"))
+    current = W.stored_table(warehouse_root, "feedback").read(spark)
     if current is not None:
         TS.write_new_version(R.customer_satisfaction(current), f"{warehouse_root}/satisfaction")
 
@@ -83,7 +76,7 @@ def ingest_exports(
 
 
 def current_table(spark: SparkSession, warehouse_root: str, entity: str) -> DataFrame | None:
-    return K.read_rows(spark, _table_dir(warehouse_root, entity))
+    return W.stored_table(warehouse_root, entity).read(spark)
 
 
 def current_opportunity_versions(spark: SparkSession, warehouse_root: str) -> DataFrame:

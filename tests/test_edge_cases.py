@@ -13,7 +13,6 @@ from ledgerflow.operators import lists as L
 from ledgerflow.operators import payloads as P
 from ledgerflow.operators import staging as S
 from ledgerflow.plans import api, lists, loading, quality, sales_files, sheets
-from ledgerflow.sources import keyedtable
 
 
 def _pages(spark, rows):
@@ -112,7 +111,7 @@ def test_the_gate_keeps_failing_batches_out_of_the_warehouse(spark, small_dir, t
     gate = loading.load_passing_batches(spark, small_dir, str(tmp_path), threshold=best / 100)
     failed = gate.filter("entity = 'feedback' AND NOT passed").select(F.col("source_file").alias("_source_file"))
     assert failed.count() > 0
-    table = keyedtable.read_rows(spark, loading.WarehouseLayout(str(tmp_path)).table("feedback"))
+    table = loading.WarehouseLayout(str(tmp_path)).table("feedback").read(spark)
     assert table.count() > 0
     assert table.join(failed, "_source_file").count() == 0
     assert os.path.isdir(f"{tmp_path}/held_back/feedback")

@@ -11,7 +11,7 @@ from ledgerflow.operators import datafiles, envelopes
 from ledgerflow.plans import datafiles as datafile_jobs
 from ledgerflow.plans import envelopes as envelope_jobs
 from ledgerflow.plans import loading, sheets
-from ledgerflow.sources import keyedtable, tablestore
+from ledgerflow.sources import tablestore
 from ledgerflow.sources.textfiles import file_values
 
 FILES = "file_name string, content string"
@@ -50,12 +50,12 @@ def test_export_files_load(spark, exports, tmp_path):
         ("c.json", "opportunities"): ("loaded", 4, 3, 1),
     }
     layout = loading.WarehouseLayout(root)
-    first = sorted(keyedtable.read_rows(spark, layout.table("opportunities")).collect())
+    first = sorted(layout.table("opportunities").read(spark).collect())
     assert [(r.opportunity_id, r.amount) for r in first] == [("1", None), ("3", 150001.0)]
     assert {r.reason for r in tablestore.read_current(spark, layout.rejects).collect()} == {"missing_key", "bad_date:created_date"}
     logged = spark.read.parquet(layout.load_history).count()
     envelope_jobs.load_envelopes(spark, exports.orderBy("file_name"), root).collect()
-    assert sorted(keyedtable.read_rows(spark, layout.table("opportunities")).collect()) == first
+    assert sorted(layout.table("opportunities").read(spark).collect()) == first
     assert spark.read.parquet(layout.load_history).count() == logged == 3
 
 

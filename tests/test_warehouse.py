@@ -3,12 +3,17 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from ledgerflow.operators import reports
 from ledgerflow.operators import warehouse as W
-from ledgerflow.plans import loading
-from ledgerflow.sources import keyedtable
+from ledgerflow.operators.entities import opportunity_columns
+from ledgerflow.operators.totals import SALES, SATISFACTION
+from ledgerflow.plans import loading, summaries
+from ledgerflow.plans.current import opportunity_versions
 from ledgerflow.sources import tablestore as T
+from ledgerflow.sources.keyedtable import KeyedTable
 from tests.test_functions import OPP_SCHEMA
 
 
@@ -20,12 +25,12 @@ def test_daily_load_rerun_changes_nothing(spark, small_dir):
     root = _fresh()
     first = loading.run_daily_load(spark, small_dir, root).collect()
     layout = loading.WarehouseLayout(root)
-    tables = {e: keyedtable.read_rows(spark, layout.table(e)).collect() for e in loading.ENTITIES}
+    tables = {e: layout.table(e).read(spark).collect() for e in loading.ENTITIES}
     history = spark.read.parquet(layout.load_history).count()
     second = loading.run_daily_load(spark, small_dir, root).collect()
     assert sorted(map(tuple, first), key=str) == sorted(map(tuple, second), key=str)
     for e in loading.ENTITIES:
-        again = keyedtable.read_rows(spark, layout.table(e)).collect()
+        again = layout.table(e).read(spark).collect()
         assert sorted(map(tuple, again), key=str) == sorted(map(tuple, tables[e]), key=str)
     assert spark.read.parquet(layout.load_history).count() == history
     # accepted + rejected = distinct records
@@ -83,17 +88,51 @@ def test_versions_switch_only_after_success(spark):
     assert T.current_version_path(spark, table).endswith("v=000002")
 
 
-def test_a_small_load_rewrites_only_its_buckets(spark, tmp_path):
-    table = str(tmp_path)
-
-    def combine(stored, new):
-        return new if stored is None else stored.join(new, "id", "left_anti").unionByName(new)
-
-    assert len(keyedtable.merge(spark.range(200).selectExpr("id", "'old' AS state"), table, "id", combine, buckets=8)) == 8
-    before = T.read_current(spark, table).select("bucket", "folder").collect()
-    written = keyedtable.merge(spark.createDataFrame([(5, "new"), (1000, "new")], "id long, state string"), table, "id", combine)
-    changed = {a["bucket"] for a, b in zip(sorted(before), sorted(T.read_current(spark, table).select("bucket", "folder").collect()), strict=True) if a != b}
-    assert changed == set(written) and 1 <= len(written) <= 2
-    rows = {r.id: r.state for r in keyedtable.read_rows(spark, table).collect()}
-    assert rows == dict.fromkeys(range(200), "old") | {5: "new", 1000: "new"}
-    assert keyedtable.merge(spark.createDataFrame([], "id long, state string"), table, "id", combine) == []
+def test_a_load_writes_only_its_rows(spark, tmp_path):
+    table = KeyedTable(str(tmp_path), "id", ("version",))
+    assert table.read(spark) is None
+
+    def rows():
+        return {r.id: r.state for r in table.read(spark).collect()}
+
+    table.append(spark.range(20_000).selectExpr("id", "1 AS version", "'old' AS state"))
+    table.append(spark.range(100, 300).selectExpr("id", "2 AS version", "'new' AS state"))
+    assert spark.read.parquet(f"{tmp_path}/loads/v=000002").count() == 200
+    expected = dict.fromkeys(range(20_000), "old") | dict.fromkeys(range(100, 300), "new")
+    assert rows() == expected
+    table.append(spark.range(100, 110).selectExpr("id", "2 AS version", "'same version' AS state"))
+    table.append(spark.range(100, 110).selectExpr("id", "0 AS version", "'older' AS state"))
+    assert rows() == expected
+    assert table.fold(spark) == table.fold(spark) == 4
+    assert rows() == expected
+    assert table.read(spark, 1).where("state != 'old'").count() == 0
+    table.append(spark.createDataFrame([(5, 3, "newer"), (-1, 1, "added")], "id long, version int, state string"))
+    assert rows() == expected | {5: "newer", -1: "added"}
+
+
+def test_summaries_follow_each_load(spark, small_dir, tmp_path):
+    """Loaded file by file, in any order, with a fold between and a load twice, totals equal a full recount."""
+    exports = spark.read.parquet(os.path.join(small_dir, "exports.parquet"))
+    for summary, recount in ((SALES, reports.sales_summary), (SATISFACTION, reports.customer_satisfaction)):
+        records = spark.read.parquet(os.path.join(small_dir, f"{'opportunity' if summary is SALES else 'feedback'}_records.parquet"))
+        table = W.stored_table(str(tmp_path), summary.entity)
+        for part in (2, 0, 1, 1):
+            table.append(W.current_rows(records.where(F.pmod(F.hash("source_file"), F.lit(3)) == part), exports, summary.entity))
+            found = summaries.refresh_summary(spark, str(tmp_path), summary)
+            expected = recount(table.read(spark))
+            assert found.columns == expected.columns
+            numbers = {tuple(r)[:2]: [None if v is None else pytest.approx(v) for v in tuple(r)[2:]] for r in expected.collect()}
+            assert {tuple(r)[:2]: list(r)[2:] for r in found.collect()} == numbers
+            if part == 0:
+                table.fold(spark)
+        again = summaries.refresh_summary(spark, str(tmp_path), summary)
+        assert sorted(map(str, again.collect())) == sorted(map(str, found.collect()))
+
+
+def test_daily_changes_add_up_to_the_summary(spark, small_dir):
+    changes = summaries.sales_summary_changes(spark, small_dir)
+    added = changes.groupBy("report_date", "region").agg(F.sum("opportunities").alias("n"), F.sum("total_amount").alias("amount")).where("n != 0")
+    dated = opportunity_versions(spark, small_dir).where("_export_ts IS NOT NULL")
+    newest = reports.sales_summary(opportunity_columns(W.newest_versions(dated, "opportunity_id")))
+    expected = {(r.report_date, r.region): (r.total_opportunities, pytest.approx(r.total_amount or 0, abs=0.05)) for r in newest.collect()}
+    assert {(r.report_date, r.region): (r.n, r.amount) for r in added.collect()} == expected
