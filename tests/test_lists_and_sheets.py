@@ -4,6 +4,8 @@ import datetime as dt
 
 from ledgerflow.operators import lists as L
 from ledgerflow.operators import sheets as SH
+from ledgerflow.plans import sheets as sheet_jobs
+from ledgerflow.sources import tablestore
 
 CHANGES = "change_id bigint, list_name string, item_id bigint, action string, fields string, requested_at timestamp"
 ITEMS = "list_name string, item_id bigint, title string, status string"
@@ -81,3 +83,15 @@ def test_sheet_cleaning(spark):
     stats = {r.column_name: r for r in SH.clean_stats(cells).collect()}
     s = stats["salary"]
     assert (s.rows_read, s.empty_dropped, s.duplicates_dropped, s.nulls_filled, s.fill_value) == (5, 1, 1, 1, 200.0)
+
+
+def test_a_sheet_with_clashing_headers_holds_up_no_other(spark, tmp_path):
+    cells = [("good.xlsx", "Prices", 1, 1, "s", "Item"), ("good.xlsx", "Prices", 1, 2, "s", "Price $"), ("good.xlsx", "Prices", 2, 1, "s", "nut"), ("good.xlsx", "Prices", 2, 2, "n", "3")]
+    cells += [("bad.xlsx", "Prices", 1, 1, "s", "Price $"), ("bad.xlsx", "Prices", 1, 2, "s", "Price %"), ("bad.xlsx", "Prices", 2, 1, "n", "1")]
+    cells += [("bad.xlsx", "Other", 1, 1, "s", "Name"), ("bad.xlsx", "Other", 2, 1, "s", "bolt")]
+    schema = "file_name string, sheet_name string, row_no int, col_no int, cell_type string, value string"
+    spark.createDataFrame(cells, schema).write.parquet(f"{tmp_path}/in/sheet_cells.parquet")
+    assert sheet_jobs.load_workbooks(spark, f"{tmp_path}/in", f"{tmp_path}/out") == {"Other": 1, "Prices": 1}
+    refused = tablestore.read_current(spark, f"{tmp_path}/out/_refused_sheets").collect()
+    assert [(r.file_name, r.sheet_name, r.headers) for r in refused] == [("bad.xlsx", "Prices", ["Price $", "Price %"])]
+    assert [(r.item, r.price) for r in spark.read.parquet(f"{tmp_path}/out/prices").collect()] == [("nut", 3.0)]
