@@ -212,7 +212,7 @@ def find_secrets(docs: DataFrame, store: bool = False) -> DataFrame:
 
 
 def _redacted(text: Column, spans: Column, mark: str) -> Column:
-    """The text with every span replaced; time grows with the text and the number of spans, not with their product."""
+    """The text with every span replaced: the pieces between spans are cut from blocks of the text and joined once."""
     blocks = F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{BLOCK}}}"), F.lit(0))
 
     def between(blocks: Column, start: Column, end: Column) -> Column:
