@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +52,11 @@ FALSE_SHARE = 0.01
 #: Long texts are cut by blocks of this many code points.
 BLOCK = 4096
 
+#: Positions are summed up over stretches of this many matches.
+STRETCH = 256
+
+SPAN = "struct<start:int,end:int,kind:string,value:string>"
+
 #: Evidence is counted in steps of this many powers of e.
 STEP = 0.5
 
@@ -60,21 +66,42 @@ def _matches(text: str, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(rf"\G(?s:.*?)(?:{pattern})"), F.lit(0))
 
 
+def _running(items: Column, start: int, step: Callable[[Column, Column], tuple[Column, Column]], kind: str) -> Column:
+    """Go through an array with a running number: ``step`` gives the next number and a result, where null adds none.
+
+    Results are gathered by stretches of ``STRETCH`` items, as appending to one long array would copy it each time.
+    """
+    none = F.expr(f"CAST(array() AS array<{kind}>)")
+
+    def add(seen: Column, item: Column) -> Column:
+        at, result = step(seen["at"], item)
+        grown = F.when(result.isNotNull(), F.array_append(seen["found"], result)).otherwise(seen["found"])
+        return F.struct(at.alias("at"), grown.alias("found"))
+
+    def add_stretch(seen: Column, first: Column) -> Column:
+        own = F.aggregate(F.slice(items, first, STRETCH), F.struct(seen["at"].alias("at"), none.alias("found")), add)
+        return F.transform(
+            F.array(own), lambda x: F.struct(x["at"].alias("at"), F.array_append(seen["found"], x["found"]).alias("found"))
+        )[0]
+
+    firsts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(STRETCH))
+    begin = F.struct(F.lit(start).alias("at"), F.expr(f"CAST(array() AS array<array<{kind}>>)").alias("found"))
+    return F.flatten(F.aggregate(firsts, begin, add_stretch, lambda seen: seen["found"]))
+
+
 def _spans(kind: str, text: str, pattern: str, group: int = 0, least: int = 0) -> Column:
     """Spans (start, end exclusive, kind, value) of the matches whose ``group`` has ``least`` characters or more."""
 
-    def add(seen: Column, piece: Column) -> Column:
+    def step(at: Column, piece: Column) -> tuple[Column, Column]:
         value = F.regexp_extract(piece, pattern, 0)
-        end = seen["at"] + F.length(piece)
+        end = at + F.length(piece)
         span = F.struct(
             (end - F.length(value)).alias("start"), end.alias("end"), F.lit(kind).alias("kind"), value.alias("value")
         )
-        long_enough = F.length(F.regexp_extract(piece, pattern, group)) >= least
-        return F.struct(end.alias("at"), F.when(long_enough, F.array_append(seen["found"], span)).otherwise(seen["found"]).alias("found"))
+        return end, F.when(F.length(F.regexp_extract(piece, pattern, group)) >= least, span)
 
-    none = F.expr("CAST(array() AS array<struct<start:int,end:int,kind:string,value:string>>)")
-    start = F.struct(F.lit(0).alias("at"), none.alias("found"))
-    return F.aggregate(_matches(text, pattern), start, add, lambda seen: seen["found"])
+    pieces = F.array(_matches(text, pattern))
+    return F.transform(pieces, lambda found: _running(found, 0, step, SPAN))[0]
 
 
 def _surprise() -> Column:
@@ -90,9 +117,10 @@ def _evidence(span: Column) -> Column:
 
     This is the logarithm of a likelihood ratio, less the choice of the encoding.  Random text has each of the encoding's k
     symbols with a chance of 1/k.  Ordinary text has letters as often as prose does, and seldom changes between kinds of
-    characters.  Under ordinary text a ratio of r comes up with a chance of at most 1/r.  Tokens that are neither give no
-    evidence: counting, alphabets and ramps have a serial correlation of neighbouring codes, and patterns repeat few symbols,
-    which the chi-squared statistic against equal shares shows.
+    characters.  Under ordinary text a ratio of r comes up with a chance of at most 1/r.  Three tests then lower the evidence by
+    half the square of the standard deviations by which they stray from randomness, and cancel it beyond ``STRAY``: the serial
+    correlation of neighbouring codes (counting, alphabets), the runs of codes above and below their mean (words beside
+    numbers), and the chi-squared statistic of the symbols against equal shares (patterns that repeat few symbols).
     """
     value = F.rtrim(span["value"], F.lit("="))
     n = F.length(value).cast("double")
@@ -116,6 +144,13 @@ def _evidence(span: Column) -> Column:
         pairs = F.zip_with(F.slice(codes, 1, F.size(codes) - 1), F.slice(codes, 2, F.size(codes) - 1), lambda a, b: (a - mean) * (b - mean))
         serial = F.aggregate(pairs, F.lit(0.0), lambda total, c: total + c) / F.greatest(spread, F.lit(1e-9)) * F.sqrt(n)
 
+        high = F.transform(codes, lambda c: (c > mean).cast("int"))
+        above = F.aggregate(high, F.lit(0), lambda total, h: total + h).cast("double")
+        both = 2 * above * (n - above)
+        turns = F.zip_with(F.slice(high, 1, F.size(high) - 1), F.slice(high, 2, F.size(high) - 1), lambda a, b: F.abs(a - b))
+        runs = F.aggregate(turns, F.lit(1), lambda total, t: total + t) - both / n - 1
+        runs = runs / F.sqrt(F.greatest(both * (both - n) / (n * n * (n - 1)), F.lit(1e-9)))
+
         kinds = F.translate(
             x["value"],
             "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-",
@@ -128,7 +163,9 @@ def _evidence(span: Column) -> Column:
             - (n - 1 - changes) * math.log(1 - PROSE_CHANGE)
         )
         ratio = ordinary - n * F.log(k) - math.log(len(ENCODINGS))
-        return F.when((F.abs(serial) < STRAY[0]) & (uneven < STRAY[1]), F.greatest(ratio, F.lit(0.0))).otherwise(F.lit(0.0))
+        strays = serial * serial + runs * runs + F.pow(F.greatest(uneven, F.lit(0.0)), F.lit(2.0))
+        random = (F.abs(serial) < STRAY[0]) & (F.abs(runs) < STRAY[1]) & (uneven < STRAY[1])
+        return F.when(random, F.greatest(ratio - strays / 2, F.lit(0.0))).otherwise(F.lit(0.0))
 
     packed = F.array(F.struct(n.alias("n"), symbols.alias("k"), letters.alias("letters"), codes.alias("codes"), value.alias("value")))
     enough = (F.length(value) >= LEAST_TOKEN) & value.rlike("[0-9]") & value.rlike("[A-Za-z]")
@@ -142,20 +179,27 @@ def _length_class(length: Column) -> Column:
 def _scan(docs: DataFrame) -> DataFrame:
     """Add the spans of known formats, and candidate tokens outside them with their evidence."""
     text = docs.withColumn("scanned", F.coalesce(F.col("text").cast("string"), F.lit("")))
-    formats = F.concat(*(_spans(kind, "scanned", *rule) for kind, rule in FORMATS.items()))
-    rank = F.array(*(F.lit(kind) for kind in FORMATS))
+    rank = F.array(*(F.lit(kind) for kind in [*FORMATS, "random"]))
+    spans = F.concat(*(_spans(kind, "scanned", *rule) for kind, rule in FORMATS.items()), _spans("random", "scanned", TOKEN))
+    ranked = F.transform(spans, lambda s: F.struct(s["start"], F.array_position(rank, s["kind"]), s.alias("span")))
+    ordered = F.transform(F.array_sort(ranked), lambda s: s["span"])
+
+    def after_known(end: Column, span: Column) -> tuple[Column, Column]:
+        known = span["kind"] != "random"
+        return F.when(known, F.greatest(end, span["end"])).otherwise(end), F.when(known | (span["start"] >= end), span)
 
-    def earlier(a: Column, b: Column) -> Column:
-        by_kind = F.array_position(rank, a["kind"]) - F.array_position(rank, b["kind"])
-        return F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(by_kind).cast("int")
+    def before_known(start: Column, span: Column) -> tuple[Column, Column]:
+        known = span["kind"] != "random"
+        return F.when(known, F.least(start, span["start"])).otherwise(start), F.when(known | (span["end"] <= start), span)
 
-    def outside(token: Column, known: Column) -> Column:
-        return ~F.exists(known, lambda s: (s["start"] < token["end"]) & (s["end"] > token["start"]))
+    def apart(spans: Column) -> Column:
+        """Leave out tokens that overlap a known secret, by one pass in each direction."""
+        forward = F.transform(F.array(spans), lambda x: F.reverse(_running(x, 0, after_known, SPAN)))
+        return F.transform(forward, lambda x: F.reverse(_running(x, 2**31 - 1, before_known, SPAN)))[0]
 
-    scanned = text.withColumns({"known": F.array_sort(formats, earlier), "tokens": _spans("random", "scanned", TOKEN)})
-    return scanned.withColumn("tokens", F.filter("tokens", lambda t: outside(t, F.col("known")))).withColumn(
-        "tokens", F.transform("tokens", lambda t: F.struct(t.alias("span"), _evidence(t).alias("evidence")))
-    ).drop("scanned")
+    scanned = text.withColumn("known", apart(ordered))
+    tokens = F.transform(F.filter("known", lambda s: s["kind"] == "random"), lambda t: F.struct(t.alias("span"), _evidence(t).alias("evidence")))
+    return scanned.withColumns({"known": F.filter("known", lambda s: s["kind"] != "random"), "tokens": tokens}).drop("scanned")
 
 
 def _least_evidence(scanned: DataFrame) -> Column:
@@ -220,15 +264,14 @@ def _redacted(text: Column, spans: Column, mark: str) -> Column:
         near = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
         return F.substring(near, start - first * BLOCK + 1, end - start)
 
-    def gap(seen: Column, span: Column) -> Column:
+    def gap(at: Column, span: Column) -> tuple[Column, Column]:
         """Note the text in front of a span; one that begins inside an earlier span only moves its end."""
-        fresh = F.struct(seen["at"].alias("start"), span["start"].alias("end"))
-        gaps = F.when(span["start"] >= seen["at"], F.array_append(seen["gaps"], fresh)).otherwise(seen["gaps"])
-        return F.struct(F.greatest(seen["at"], span["end"]).alias("at"), gaps.alias("gaps"))
+        fresh = F.struct(at.alias("start"), span["start"].alias("end"))
+        return F.greatest(at, span["end"]), F.when(span["start"] >= at, fresh)
 
-    start = F.struct(F.lit(0).alias("at"), F.expr("CAST(array() AS array<struct<start:int,end:int>>)").alias("gaps"))
     rest = F.struct(F.length(text).alias("start"), F.length(text).alias("end"), F.lit("").alias("kind"), F.lit("").alias("value"))
-    gaps = F.aggregate(F.array_append(F.array_sort(spans), rest), start, gap, lambda seen: seen["gaps"])
+    ordered = F.array(F.array_append(F.array_sort(spans), rest))
+    gaps = F.transform(ordered, lambda x: _running(x, 0, gap, "struct<start:int,end:int>"))[0]
     pieces = F.transform(F.array(blocks), lambda b: F.transform(gaps, lambda g: between(b, g["start"], g["end"])))[0]
     return F.array_join(pieces, mark)
 
