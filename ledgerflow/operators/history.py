@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.dates import floor_days_between, parse_iso_timestamp
+from ledgerflow.functions.dates import MICROS_PER_DAY, floor_days_between, parse_iso_timestamp
 from ledgerflow.functions.numbers import nan_to_null
 from ledgerflow.operators import warehouse as W
 
@@ -58,16 +58,58 @@ def forecast_calibration(versions: DataFrame) -> DataFrame:
     )
 
 
+def stage_durations(versions: DataFrame, exports: DataFrame) -> DataFrame:
+    """How long opportunities stay in each stage, from the first export day that shows it to the first that shows the next."""
+    by_day = Window.partitionBy("opportunity_id").orderBy("day")
+    starts = versions.where("stage IS NOT NULL").withColumn("before", F.lag("stage").over(by_day)).where("before IS NULL OR before != stage")
+    stays = starts.select("stage", "day", F.datediff(F.lead("day").over(by_day), "day").alias("days"))
+    unfinished = F.col("days").isNull()
+    latest = exports.select(F.max(F.to_date(parse_iso_timestamp("export_date")))).scalar()
+    stages = stays.groupBy("stage").agg(
+        F.count("*").alias("stays"), F.count_if(unfinished).alias("unfinished"),
+        F.median("days").alias("median_days"), F.avg("days").alias("mean_days"), F.min(F.when(unfinished, F.col("day"))).alias("since"),
+    )
+    return stages.withColumn("longest_unfinished_days", F.datediff(latest, "since")).drop("since")
+
+
+def _snapshots(records: DataFrame, exports: DataFrame, *columns: str) -> DataFrame:
+    """Stock snapshots with a time and a quantity, one for each item and time."""
+    snapshots = W.with_version(W.accepted(records, "inventory"), exports).select(
+        "item_id", parse_iso_timestamp("last_updated").alias("at"), "quantity", *columns, *W.LINEAGE
+    )
+    return _last(snapshots.where("quantity IS NOT NULL AND at IS NOT NULL"), "item_id", "at")
+
+
+def reorder_plan(records: DataFrame, exports: DataFrame) -> DataFrame:
+    """When each item runs out if stock goes on falling as before, and by when it must be ordered.
+
+    Falls from one snapshot to the next are use, rises are deliveries.  Items with a single snapshot have no forecast.
+    """
+    in_order = Window.partitionBy("item_id").orderBy("at")
+    fall = F.greatest(F.lag("quantity").over(in_order).cast("bigint") - F.col("quantity"), F.lit(0))
+    moves = _snapshots(records, exports, "supplier", "lead_time_days").withColumn("fall", fall)
+    items = moves.groupBy("item_id").agg(
+        F.max_by(F.struct("supplier", "quantity", "lead_time_days"), "at").alias("last"),
+        F.sum("fall").alias("used"), F.min("at").alias("first_at"), F.max("at").alias("last_at"),
+    ).where("first_at < last_at")
+    days = F.timestamp_diff("MICROSECOND", F.col("first_at"), F.col("last_at")) / F.lit(float(MICROS_PER_DAY))
+    plan = items.select("item_id", "last.*", (F.col("used") / days).alias("daily_use"), "last_at")
+    plan = plan.withColumn("days_of_cover", F.try_divide(F.greatest("quantity", F.lit(0)).cast("double"), "daily_use"))
+    epoch = F.lit("1970-01-01")
+    last_day = F.timestamp_diff("MICROSECOND", epoch.cast("timestamp_ntz"), F.col("last_at")) / F.lit(float(MICROS_PER_DAY))
+    due = F.floor(last_day + F.col("days_of_cover") - F.col("lead_time_days"))
+    return plan.select(
+        "item_id", "supplier", "quantity", "lead_time_days", "daily_use", "days_of_cover",
+        F.date_add(epoch.cast("date"), due.cast("int")).alias("order_by"),
+        F.coalesce(F.col("days_of_cover") <= F.col("lead_time_days"), F.lit(False)).alias("urgent"),
+    )
+
+
 def stockouts(records: DataFrame, exports: DataFrame) -> DataFrame:
     """Each unbroken run of snapshots of an item without stock, and when the item was next in stock."""
-    snapshots = (
-        W.with_version(W.accepted(records, "inventory"), exports)
-        .select("item_id", parse_iso_timestamp("last_updated").alias("at"), "quantity", "product", "location", *W.LINEAGE)
-        .where("quantity IS NOT NULL AND at IS NOT NULL")
-    )
     in_order = Window.partitionBy("item_id").orderBy("at")
     turns = (
-        _last(snapshots, "item_id", "at")
+        _snapshots(records, exports, "product", "location")
         .withColumn("out", F.col("quantity") <= 0)
         .withColumns({
             "n": F.row_number().over(in_order),

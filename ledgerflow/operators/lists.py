@@ -26,6 +26,13 @@ def existing_ids(items: DataFrame) -> DataFrame:
     )
 
 
+def existing_items(items: DataFrame) -> DataFrame:
+    """The items that the service lists, each once, in the form of a local copy; they have no notes yet."""
+    return items.filter(F.col("item_id").isNotNull()).dropDuplicates(["list_name", "item_id"]).select(
+        "list_name", "item_id", "title", "status", F.lit(None).cast("string").alias("notes")
+    )
+
+
 def sync_plan(changes: DataFrame, items: DataFrame) -> DataFrame:
     """External rows (no action): update when the id is an existing item, else create."""
     external = changes.filter(F.col("action").isNull())
@@ -83,10 +90,7 @@ def apply_changes(changes: DataFrame, items: DataFrame) -> tuple[DataFrame, Data
     """
     fields = F.from_json(F.col("fields"), "map<string,string>")
     order = F.struct(F.col("requested_at"), F.col("change_id"))
-    existing = items.filter(F.col("item_id").isNotNull()).dropDuplicates(["list_name", "item_id"]).select(
-        "list_name", "item_id", "title", "status", F.lit(None).cast("string").alias("notes"),
-        F.lit(True).alias("_exists"),
-    )
+    existing = existing_items(items).withColumn("_exists", F.lit(True))
     ch = changes.withColumn("_f", fields).withColumn("_ord", order)
     on_items = ch.filter(F.col("item_id").isNotNull() & (F.col("item_id") != 0)).join(
         existing.select("list_name", "item_id", "_exists"), ["list_name", "item_id"], "left"
@@ -97,7 +101,8 @@ def apply_changes(changes: DataFrame, items: DataFrame) -> tuple[DataFrame, Data
     ).agg(F.min("_ord").alias("_deleted_at"))
     marked = on_items.join(deletes, ["list_name", "item_id"], "left")
     alive = F.col("_exists") & (F.col("_deleted_at").isNull() | (F.col("_ord") < F.col("_deleted_at")))
-    act = F.coalesce(F.col("action"), F.when(alive, F.lit("update")).otherwise(F.lit("create")))
+    # Without an action, a change to an item that the service has listed is an update, even if it was deleted since.
+    act = F.coalesce(F.col("action"), F.when(F.col("_exists"), F.lit("update")).otherwise(F.lit("create")))
     marked = marked.withColumn("_act", act).withColumn("_alive", alive)
     updates = marked.filter((F.col("_act") == "update") & F.col("_alive"))
     patch_aggs = []

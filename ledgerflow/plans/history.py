@@ -28,6 +28,16 @@ def inventory_stockouts(spark: SparkSession, source_dir: str) -> DataFrame:
     return H.stockouts(read_records(spark, source_dir, "inventory"), read_table(spark, source_dir, "exports"))
 
 
+def stage_durations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long opportunities stay in each pipeline stage."""
+    return H.stage_durations(_versions(spark, source_dir), read_table(spark, source_dir, "exports"))
+
+
+def inventory_reorder_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each item runs out of stock, and by when it must be reordered."""
+    return H.reorder_plan(read_records(spark, source_dir, "inventory"), read_table(spark, source_dir, "exports"))
+
+
 _FILES = f"files AS (SELECT file_name, max({ts('export_date')}) AS exported FROM exports GROUP BY 1)"
 
 _DAILY_SQL = f"""
@@ -66,3 +76,30 @@ starts AS (SELECT *, count(*) OVER (PARTITION BY item_id, run) AS snapshots FROM
 SELECT item_id, seen AS started, restocked, snapshots, CAST(floor(date_diff('microsecond', seen, restocked) / 86400000000.0) AS BIGINT) AS days_out,
   product, location FROM starts
 """
+
+STAGE_DURATIONS_SQL = _DAILY_SQL + f"""
+, starts AS (SELECT opportunity_id, day, stage FROM daily WHERE stage IS NOT NULL
+  QUALIFY stage IS DISTINCT FROM lag(stage) OVER (PARTITION BY opportunity_id ORDER BY day)),
+stays AS (SELECT stage, day, lead(day) OVER (PARTITION BY opportunity_id ORDER BY day) - day AS days FROM starts)
+SELECT stage, count(*) AS stays, count(*) FILTER (WHERE days IS NULL) AS unfinished, CAST(median(days) AS DOUBLE) AS median_days,
+  avg(days) AS mean_days, max(CASE WHEN days IS NULL THEN (SELECT CAST(max({ts('export_date')}) AS DATE) FROM exports) - day END) AS longest_unfinished_days
+FROM stays GROUP BY stage
+"""
+
+INVENTORY_REORDER_PLAN_SQL = f"""
+WITH {_FILES}, snapshots AS (
+  SELECT item_id, {ts('last_updated')} AS seen, quantity, supplier, lead_time_days
+  FROM inventory_records LEFT JOIN files ON source_file = file_name
+  WHERE ({INV_REJECT}) IS NULL AND quantity IS NOT NULL AND {ts('last_updated')} IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY item_id, seen ORDER BY exported DESC NULLS LAST, source_file DESC, record_no DESC) = 1),
+moves AS (SELECT *, lag(quantity) OVER w - quantity AS fall, row_number() OVER (PARTITION BY item_id ORDER BY seen DESC) AS back,
+  min(seen) OVER (PARTITION BY item_id) AS since FROM snapshots WINDOW w AS (PARTITION BY item_id ORDER BY seen)),
+usage AS (SELECT item_id, sum(CASE WHEN fall > 0 THEN fall ELSE 0 END) AS used FROM moves GROUP BY 1),
+rates AS (SELECT item_id, supplier, quantity, lead_time_days, seen, used / (date_diff('microsecond', since, seen) / 86400000000.0) AS daily_use
+  FROM moves JOIN usage USING (item_id) WHERE back = 1 AND since < seen),
+covers AS (SELECT *, CASE WHEN daily_use > 0 THEN greatest(quantity, 0) / daily_use END AS days_of_cover FROM rates)
+SELECT item_id, supplier, quantity, lead_time_days, daily_use, days_of_cover,
+  DATE '1970-01-01' + CAST(floor(epoch_us(seen) / 86400000000.0 + days_of_cover - lead_time_days) AS INTEGER) AS order_by,
+  coalesce(days_of_cover <= lead_time_days, false) AS urgent
+FROM covers
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import lists as L
 from ledgerflow.operators import payloads as P
+from ledgerflow.operators.reconcile import differences
 from ledgerflow.sources.landed import read_table
 from ledgerflow.sources.workspace import new_run_dir
 
@@ -34,6 +35,19 @@ def list_apply_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return items
 
 
+def list_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What differs between the local copy of each list, with all changes applied, and the items that the service holds."""
+    remote = _items(spark, source_dir)
+    local, _ = L.apply_changes(_changes(spark, source_dir), remote)
+    created = local.where("create_change_id IS NOT NULL").select(
+        "list_name", "item_id", "create_change_id", F.lit("new").alias("difference"), F.lit(None).cast("array<string>").alias("changed_fields")
+    )
+    found = differences(
+        local.where("create_change_id IS NULL"), L.existing_items(remote), ["list_name", "item_id"], list(L.PATCH_FIELDS.values())
+    )
+    return found.withColumn("create_change_id", F.lit(None).cast("bigint")).select(created.columns).unionByName(created)
+
+
 def list_change_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     return L.change_requests(_changes(spark, source_dir)).select(
         "change_id", "method", "x_http_method", "path", "body", "idempotency_key"
