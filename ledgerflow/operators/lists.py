@@ -28,9 +28,8 @@ def existing_ids(items: DataFrame) -> DataFrame:
 
 def existing_items(items: DataFrame) -> DataFrame:
     """The items that the service lists, each once, in the form of a local copy; they have no notes yet."""
-    return items.filter(F.col("item_id").isNotNull()).dropDuplicates(["list_name", "item_id"]).select(
-        "list_name", "item_id", "title", "status", F.lit(None).cast("string").alias("notes")
-    )
+    once = items.filter(F.col("item_id").isNotNull()).groupBy("list_name", "item_id").agg(F.max(F.struct("title", "status")).alias("item"))
+    return once.select("list_name", "item_id", "item.*", F.lit(None).cast("string").alias("notes"))
 
 
 def sync_plan(changes: DataFrame, items: DataFrame) -> DataFrame:

@@ -91,6 +91,8 @@ def classify(pages: DataFrame) -> DataFrame:
 def endpoint_stops(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Where and why the client stops at each endpoint: ``last_page`` kept, ``stop_reason`` and ``failed_page``.
 
+    ``records`` counts the records of all pages kept, and ``last_records`` those of the last.
+
     The client asks for pages 1, 2, 3, ...  It ends before a page that failed (``failed_page``) or has no records
     (``empty_page``), after a short page or one whose next link is gone (``last_page``), or where the stored pages end
     (``not_stored``).  What is stored beyond that was never asked for.  Only page metadata is ranked, never bodies.
@@ -105,30 +107,55 @@ def endpoint_stops(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     )
     ordered = Window.partitionBy("endpoint").orderBy("page")
     had_next = F.coalesce(F.max("has_next").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(False))
-    reached = meta.withColumn("had_next", had_next).withColumn("_rn", F.row_number().over(ordered)).filter("page = _rn")
+    so_far = F.sum("n").over(ordered.rowsBetween(Window.unboundedPreceding, 0))
+    before = F.coalesce(F.lag("n").over(ordered), F.lit(0))
+    numbered = meta.withColumns({"had_next": had_next, "so_far": so_far, "before": before, "_rn": F.row_number().over(ordered)})
+    reached = numbered.filter("page = _rn")
     reason = (
         F.when(~F.col("ok"), "failed_page")
         .when(F.col("n") == 0, "empty_page")
         .when(~F.col("has_next") & (F.col("had_next") | (F.col("n") < page_size)), "last_page")
     )
-    stop = F.min(F.when(reason.isNotNull(), F.struct("page", reason.alias("reason"))))
-    stops = reached.groupBy("endpoint").agg(stop.alias("stop"), F.max("page").alias("stored"))
+    stop = F.min(F.when(reason.isNotNull(), F.struct("page", reason.alias("reason"), "so_far", "n", "before")))
+    stops = reached.groupBy("endpoint").agg(stop.alias("stop"), F.max(F.struct("page", "so_far", "n")).alias("stored"))
     dropped = F.col("stop.reason").isin("failed_page", "empty_page")
     all_stops = pages.select("endpoint").distinct().join(stops, "endpoint", "left")
     return all_stops.select(
         "endpoint",
-        F.coalesce(F.col("stop.page") - dropped.cast("int"), "stored", F.lit(0)).alias("last_page"),
+        F.coalesce(F.col("stop.page") - dropped.cast("int"), "stored.page", F.lit(0)).alias("last_page"),
         F.coalesce("stop.reason", F.lit("not_stored")).alias("stop_reason"),
         F.when(F.col("stop.reason") == "failed_page", F.col("stop.page")).alias("failed_page"),
+        F.coalesce("stop.so_far", "stored.so_far", F.lit(0)).cast("bigint").alias("records"),
+        F.coalesce(F.when(dropped, F.col("stop.before")), "stop.n", "stored.n", F.lit(0)).cast("bigint").alias("last_records"),
     )
 
 
-def harvest(pages: DataFrame, page_size: int = PAGE_SIZE) -> tuple[DataFrame, DataFrame]:
-    """(records of kept pages, one stop row per endpoint)."""
+def latest_pages(pages: DataFrame) -> DataFrame:
+    """The latest response of each page of the REST endpoints."""
     rest = pages.filter(~F.col("endpoint").startswith("/_api/"))
-    one = distinct_pages(rest).groupBy("endpoint", "page").agg(
+    return distinct_pages(rest).groupBy("endpoint", "page").agg(
         F.max(F.struct("fetched_at", "body", "status")).alias("newest")
     ).select("endpoint", "page", "newest.*")
+
+
+def resume_points(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Where the next crawl of each endpoint starts and why, so that no page before ``next_page`` is asked for again.
+
+    A page that ``failed`` or was ``empty`` is asked for again, and so is the ``last`` one, as it can have grown: its first
+    ``known_records`` are held.  Where the stored pages end too early, the next one is ``missing``.
+    """
+    reason = F.regexp_replace(F.regexp_replace("stop_reason", "not_stored", "missing"), "_page$", "")
+    last = F.col("stop_reason") == "last_page"
+    return endpoint_stops(latest_pages(pages), page_size).select(
+        "endpoint", reason.alias("reason"), (F.col("last_page") + (~last).cast("int")).alias("next_page"),
+        F.when(last, F.col("last_records")).otherwise(F.lit(0)).cast("bigint").alias("known_records"),
+        F.col("last_page").alias("pages_kept"), F.col("records").alias("records_kept"),
+    )
+
+
+def harvest(pages: DataFrame, page_size: int = PAGE_SIZE) -> tuple[DataFrame, DataFrame]:
+    """(records of kept pages, one stop row per endpoint)."""
+    one = latest_pages(pages)
     stops = endpoint_stops(one, page_size)
     kept = one.join(stops, "endpoint").filter(F.col("page") <= F.col("last_page"))
     records = kept.select(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.functions.numbers import round_half_even
+from ledgerflow.operators.quantiles import exact_quantiles
 
 MISSING_ISSUE_PCT = 20.0
 ID_LIKE_SHARE = 0.9
@@ -153,25 +154,21 @@ def _fence_counts(df: DataFrame, fences: dict[str, tuple], outside) -> dict[str,
 def outliers_iqr(df: DataFrame, cols: list[str], approximate: bool = False, accuracy: int = 10_000) -> DataFrame:
     """Values strictly outside [q1 - 1.5 IQR, q3 + 1.5 IQR] per numeric column.
 
-    Exact quartiles interpolate linearly at p * (n - 1); Spark's exact
-    percentile keeps a value -> count map, so it suits columns with modest
-    cardinality.  ``approximate=True`` uses ``percentile_approx`` (rank error
-    1 / accuracy) for very large, high-cardinality columns; the outlier count
-    for the returned fences is exact either way.
+    Exact quartiles interpolate linearly at p * (n - 1) and are found in a few
+    passes of bounded memory.  ``approximate=True`` uses ``percentile_approx``
+    (rank error 1 / accuracy) in one pass; the outlier count for the returned
+    fences is exact either way.
     """
     spark = df.sparkSession
     schema = "column_name string, q1 double, q3 double, lower double, upper double, outlier_count bigint"
     nums = numeric_columns(df, cols)
     if not nums:
         return spark.createDataFrame([], schema)
-    quart = []
-    for c in nums:
-        v = _values(df, c)
-        if approximate:
-            quart.append(F.percentile_approx(v, [0.25, 0.75], accuracy).cast("array<double>").alias(c))
-        else:
-            quart.append(F.percentile(v, F.array(F.lit(0.25), F.lit(0.75))).alias(c))
-    qrow = df.agg(*quart).first()
+    values = {c: _values(df, c).cast("double") for c in nums}
+    if approximate:
+        qrow = df.agg(*(F.percentile_approx(v, [0.25, 0.75], accuracy).alias(c) for c, v in values.items())).first()
+    else:
+        qrow = exact_quantiles(df, values, [0.25, 0.75])
     fences = {}
     for c in nums:
         q = qrow[c]

@@ -602,3 +602,27 @@ def customer_account_overview(opps: DataFrame, fb: DataFrame) -> DataFrame:
         "avg_rating",
         F.coalesce("negative_feedback", F.lit(0)).cast("bigint").alias("negative_feedback"),
     )
+
+
+def dashboard_panels(opps: DataFrame, fb: DataFrame, inv: DataFrame) -> DataFrame:
+    """The panels of the executive dashboard as rows of ``panel``, ``label`` and ``value``; rows without a label are left out."""
+
+    def panel(name: str, rows: DataFrame, label: str, value: Column) -> DataFrame:
+        groups = rows.where(F.col(label).isNotNull()).groupBy(F.col(label).alias("label")).agg(value.cast("double").alias("value"))
+        return groups.select(F.lit(name).alias("panel"), "label", "value")
+
+    total = exact_sum_or_zero(F.col("amount"))
+    low = F.count_if("needs_reorder")
+    reorder = inv.agg(low.alias("low"), (F.count("*") - low).alias("fine")).selectExpr(
+        "'reorder_status' AS panel", "stack(2, 'Needs Reorder', CAST(low AS DOUBLE), 'OK', CAST(fine AS DOUBLE)) AS (label, value)"
+    )
+    panels = [
+        panel("sales_pipeline", opps, "stage", F.count("*")),
+        panel("customer_sentiment", fb, "sentiment", F.count("*")),
+        panel("inventory_health", inv, "status", F.count("*")),
+        panel("monthly_revenue", opps.where(_won()), "created_month", total),
+        panel("top_regions", opps, "region", total).orderBy(F.desc("value"), "label").limit(3),
+    ]
+    for rows in panels:
+        reorder = reorder.unionByName(rows)
+    return reorder

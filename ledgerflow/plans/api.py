@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.operators import chains as C
 from ledgerflow.operators import payloads as P
+from ledgerflow.sources import rest
+from ledgerflow.sources import tablestore as T
 from ledgerflow.sources.landed import read_table
 from ledgerflow.sources.workspace import new_run_dir, shared_dir
 
@@ -121,10 +124,6 @@ def api_fetch_pages(
     Offline, requests are answered from the stored responses; with a live
     service pass a fetch function to :func:`ledgerflow.sources.rest.fetch_pages`.
     """
-    from pyspark.sql import functions as F
-
-    from ledgerflow.sources import rest
-
     pages = _pages(spark, source_dir)
     endpoints = pages.filter(~F.col("endpoint").startswith("/_api/")).groupBy("endpoint").agg(
         F.max("page").alias("last_page")
@@ -134,3 +133,39 @@ def api_fetch_pages(
     out = new_run_dir(spark, "api_fetch")
     responses.write.parquet(out)
     return spark.read.parquet(out)
+
+
+def resume_crawls(pages: DataFrame, fetch: rest.Fetcher, out_dir: str, ahead: int = 8) -> DataFrame:
+    """Fetch on from where each endpoint's stored crawl ended, and return the records that were not held yet.
+
+    Each round asks for the next ``ahead`` pages of every endpoint that goes on, in parallel, so up to ``ahead`` - 1 pages
+    beyond an end are asked for.  Responses are written under ``out_dir`` before any use, so a page is fetched once even if
+    later steps are repeated.
+    """
+    spark = pages.sparkSession
+    columns = ["endpoint", "page", "status", "fetched_at", "body"]
+    start = P.resume_points(pages)
+    start.write.parquet(f"{out_dir}/start")
+    start = spark.read.parquet(f"{out_dir}/start")
+    known, todo = pages.select(columns), start
+    while True:
+        wanted = todo.select("endpoint", F.col("next_page").alias("first_page"), (F.col("next_page") + ahead - 1).alias("last_page"))
+        landed = spark.read.parquet(T.write_new_version(rest.fetch_pages(rest.page_requests(wanted), fetch), f"{out_dir}/pages"))
+        if landed.isEmpty():
+            break
+        known = known.unionByName(landed.select(columns))
+        # Only an endpoint that answered and still has no end goes on.
+        todo = P.resume_points(known).where("reason = 'missing'").join(landed.select("endpoint").distinct(), "endpoint", "left_semi")
+    records, _ = P.harvest(known)
+    held = start.select("endpoint", "next_page", "known_records")
+    fresh = (F.col("page") > F.col("next_page")) | ((F.col("page") == F.col("next_page")) & (F.col("item_no") >= F.col("known_records")))
+    return records.join(held, "endpoint").where(fresh).select(records.columns)
+
+
+def api_fetch_resume(spark: SparkSession, source_dir: str, fetch: rest.Fetcher | None = None) -> DataFrame:
+    """Where the next crawl of each REST endpoint starts; with a ``fetch`` function it is also run, and new records are written."""
+    pages = _pages(spark, source_dir)
+    if fetch is not None:
+        out = new_run_dir(spark, "api_resume")
+        resume_crawls(pages, fetch, out).write.parquet(f"{out}/records")
+    return P.resume_points(pages)

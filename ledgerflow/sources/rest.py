@@ -29,7 +29,7 @@ def page_requests(
 ) -> DataFrame:
     """One request row per endpoint and page, with the query string built.
 
-    Pages run from 1 to ``max_pages`` or the endpoint's own ``last_page``, whichever is given and smaller.
+    Pages run from 1, or the endpoint's own ``first_page``, to ``max_pages`` or its ``last_page``, whichever is given and smaller.
     """
     limits = [F.col("last_page")] if "last_page" in endpoints.columns else []
     limits += [F.lit(max_pages)] if max_pages is not None else []
@@ -41,8 +41,9 @@ def page_requests(
         params[page_size_param] = str(page_size)
     extra = ("&" + urlencode(params)) if params else ""
     sep = F.when(F.col("endpoint").contains("?"), F.lit("&")).otherwise(F.lit("?"))
+    first = F.col("first_page").cast("int") if "first_page" in endpoints.columns else F.lit(1)
     return endpoints.select(
-        "endpoint", F.explode(F.sequence(F.lit(1), F.greatest(last.cast("int"), F.lit(1)))).alias("page")
+        "endpoint", F.explode(F.sequence(first, F.greatest(last.cast("int"), first))).alias("page")
     ).withColumn(
         "url", F.concat(F.col("endpoint"), sep, F.lit(f"{page_param}="), F.col("page").cast("string"), F.lit(extra))
     )

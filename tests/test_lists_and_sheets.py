@@ -4,6 +4,8 @@ import datetime as dt
 
 from ledgerflow.operators import lists as L
 from ledgerflow.operators import sheets as SH
+from ledgerflow.operators.reconcile import differences
+from ledgerflow.plans import lists as list_jobs
 from ledgerflow.plans import sheets as sheet_jobs
 from ledgerflow.sources import tablestore
 
@@ -43,6 +45,45 @@ def test_apply_changes_patches_only_supplied_fields(spark):
     assert {(r.change_id, r.reason) for r in ignored.collect()} == {(4, "item_deleted"), (7, "no_such_item")}
 
 
+def test_change_without_action_to_a_deleted_item_is_ignored(spark):
+    items = spark.createDataFrame([("L", 1, "one", "Open")], ITEMS)
+    changes = spark.createDataFrame([(1, "L", 1, "delete", None, _t(1)), (2, "L", 1, None, '{"Title": "back"}', _t(2))], CHANGES)
+    result, ignored = L.apply_changes(changes, items)
+    assert result.collect() == []
+    assert [(r.change_id, r.action, r.reason) for r in ignored.collect()] == [(2, "update", "item_deleted")]
+
+
+def test_differences_name_new_absent_and_changed_rows(spark):
+    """Nulls, texts that look alike, and values that moved to another column, among many equal rows."""
+    same = [("L", i, f"t{i}", None) for i in range(500)]
+    local = [*same, ("L", 1000, None, "a"), ("L", 1001, "a ", None), ("L", 1002, "x", "y"), ("L", 1003, None, None)]
+    remote = [*same, ("L", 1000, "a", None), ("L", 1001, "a", None), ("M", 1002, "x", "y"), ("L", 1003, None, None)]
+    found = differences(spark.createDataFrame(local, ITEMS), spark.createDataFrame(remote, ITEMS), ["list_name", "item_id"], ["title", "status"])
+    assert sorted(found.collect()) == [
+        ("L", 1000, "changed", ["title", "status"]),
+        ("L", 1001, "changed", ["title"]),
+        ("L", 1002, "new", None),
+        ("M", 1002, "absent", None),
+    ]
+
+
+def test_list_reconcile_equals_a_plain_comparison(spark, small_dir):
+    def by_key(rows):
+        return {(r.list_name, r.item_id): (r.title, r.status, r.notes) for r in rows}
+
+    applied = list_jobs.list_apply_changes(spark, small_dir).collect()
+    remote = by_key(L.existing_items(list_jobs._items(spark, small_dir)).collect())
+    local = by_key(r for r in applied if r.create_change_id is None)
+    expected = {(name, None, r.create_change_id, "new", None) for r in applied if r.create_change_id is not None for name in [r.list_name]}
+    expected |= {(*key, None, "absent", None) for key in remote.keys() - local.keys()}
+    for key in remote.keys() & local.keys():
+        fields = tuple(n for n, a, b in zip(("title", "status", "notes"), local[key], remote[key], strict=True) if a != b)
+        expected |= {(*key, None, "changed", fields)} if fields else set()
+    found = [(*r[:4], r.changed_fields and tuple(r.changed_fields)) for r in list_jobs.list_reconcile(spark, small_dir).collect()]
+    assert len(found) == len(set(found))
+    assert set(found) == expected
+
+
 def test_sync_plan_and_requests(spark):
     items = spark.createDataFrame([("My List", i, f"t{i}", "Open") for i in range(1, 11)], ITEMS)
     changes = spark.createDataFrame(

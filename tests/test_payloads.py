@@ -3,8 +3,11 @@
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from ledgerflow.operators import chains as C
 from ledgerflow.operators import payloads as P
+from ledgerflow.plans.api import resume_crawls
 
 SCHEMA = "endpoint string, page int, status int, fetched_at timestamp, body string"
 T0 = dt.datetime(2024, 1, 1)
@@ -57,6 +60,36 @@ def test_harvest_stops_like_the_client(spark):
     assert reasons["/v2/w"] == ("failed_page", 2)
 
 
+def test_resumed_crawls_ask_for_failed_and_new_pages_only(spark, tmp_path):
+    """One endpoint grew on its last page, one had failed, one was cut off, and one is still empty."""
+    service = {
+        "/v2/grown": [100, 100, 30], "/v2/failed": [100, 60], "/v2/cut": [100] * 12 + [5], "/v2/empty": [100, 0],
+    }
+    stored = [
+        ("/v2/grown", 1, 200, json.dumps(_recs(0, 100))), ("/v2/grown", 2, 200, json.dumps(_recs(100, 40))),
+        ("/v2/failed", 1, 200, json.dumps(_recs(0, 100))), ("/v2/failed", 2, 500, "down"),
+        ("/v2/cut", 1, 200, json.dumps(_recs(0, 100))),
+        ("/v2/empty", 1, 200, json.dumps(_recs(0, 100))), ("/v2/empty", 2, 200, "[]"),
+    ]
+
+    def fetch(requests):
+        sizes = [service[e][p - 1] if p <= len(service[e]) else 0 for e, p in zip(requests.endpoint, requests.page)]
+        bodies = [json.dumps([{"id": (p - 1) * 100 + i} for i in range(n)]) for p, n in zip(requests.page, sizes)]
+        return requests.assign(status=200, body=bodies, fetched_at=dt.datetime(2024, 2, 1))
+
+    pages = _pages(spark, stored)
+    points = {r.endpoint: tuple(r)[1:] for r in P.resume_points(pages).collect()}
+    assert points == {
+        "/v2/grown": ("last", 2, 40, 2, 140), "/v2/failed": ("failed", 2, 0, 1, 100),
+        "/v2/cut": ("missing", 2, 0, 1, 100), "/v2/empty": ("empty", 2, 0, 1, 100),
+    }
+    added = resume_crawls(pages, fetch, str(tmp_path), ahead=4).groupBy("endpoint").agg(F.min("id"), F.max("id"), F.count("*"))
+    assert {tuple(r) for r in added.collect()} == {("/v2/grown", 140, 229, 90), ("/v2/failed", 100, 159, 60), ("/v2/cut", 100, 1204, 1105)}
+    asked = spark.read.parquet(f"{tmp_path}/pages")
+    assert asked.where("page < 2").isEmpty()
+    assert asked.count() == asked.select("endpoint", "page").distinct().count()
+
+
 def test_catalog_files_and_search(spark):
     lists_body = json.dumps({"d": {"results": [
         {"Id": "g1", "Title": "Asset Register", "ItemCount": 12, "Created": "2024-01-01T00:00:00Z",
