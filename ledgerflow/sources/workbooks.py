@@ -80,8 +80,8 @@ def _cell(cell: ElementTree.Element, texts: list[str], dates: set[int]) -> tuple
     return (kind, value) if value and kind != "e" else None
 
 
-def workbook_cells(content: bytes) -> Iterator[tuple[str, int, int, str, str]]:
-    """Sheet name, row, column, type and value of every cell that holds a value."""
+def workbook_cells(content: bytes) -> Iterator[tuple[str, int | None, int | None, str | None, str | None]]:
+    """Sheet name, row, column, type and value of every cell that holds a value, after a row with the name alone."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         targets = {r.get("Id"): (r.get("Type", ""), r.get("Target", "")) for r in _parts(archive, "xl/_rels/workbook.xml.rels", "Relationship")}
         sheets = [(s.get("name"), targets[s.get(_RELATION)]) for s in _parts(archive, "xl/workbook.xml", "sheet")]
@@ -90,6 +90,7 @@ def workbook_cells(content: bytes) -> Iterator[tuple[str, int, int, str, str]]:
         for name, (kind, target) in sheets:
             if not kind.endswith("/worksheet"):
                 continue
+            yield name, None, None, None, None
             row_no = 0
             for row in _parts(archive, posixpath.join("/xl", target)[1:], "row"):
                 row_no, col_no = int(row.get("r", row_no + 1)), 0
@@ -115,7 +116,8 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_workbooks(files: DataFrame) -> DataFrame:
     """One row per cell of every sheet of Base64 workbook files (``file_name``, ``content``).
 
-    ``cell_type`` is ``s`` (text), ``n`` (number), ``d`` (number shown as a date or time) or ``b`` (truth value).  A file that
-    isn't a readable workbook gives one row without a sheet.
+    ``cell_type`` is ``s`` (text), ``n`` (number), ``d`` (number shown as a date or time) or ``b`` (truth value).  Each sheet
+    also has a row without a cell, so that empty ones are known, and a file that isn't a readable workbook has one without a
+    sheet.
     """
     return files.select("file_name", "content").mapInArrow(_read, CELLS_SQL)

@@ -146,3 +146,47 @@ def test_workbook_cells(spark, tmp_path):
         (3, 7, "s", "0042"), (3, 8, "s", "é"),
     ]}
     assert {r.file_name for r in spark.read.json(str(tmp_path / "run" / "unreadable")).collect()} == {"cut.xlsx", "page.xlsx", "none.xlsx"}
+
+
+def _book(tables):
+    """A small workbook of texts and numbers, by sheet name; None leaves a cell out."""
+    space = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    rels = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    held = io.BytesIO()
+    with zipfile.ZipFile(held, "w") as archive:
+        names = "".join(f'<sheet name="{name}" r:id="r{i}"/>' for i, name in enumerate(tables))
+        links = "".join(f'<Relationship Id="r{i}" Type="{rels}/worksheet" Target="worksheets/s{i}.xml"/>' for i in range(len(tables)))
+        archive.writestr("xl/workbook.xml", f'<workbook {space} xmlns:r="{rels}"><sheets>{names}</sheets></workbook>')
+        archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{links}</Relationships>")
+        for i, rows in enumerate(tables.values()):
+            text = "".join(
+                f'<row r="{row_no}">' + "".join(
+                    "<c/>" if v is None else f'<c t="inlineStr"><is><t>{v}</t></is></c>' if v in "abcdefgh" or len(v) > 3 else f"<c><v>{v}</v></c>" for v in row
+                ) + "</row>"
+                for row_no, row in rows.items()
+            )
+            archive.writestr(f"xl/worksheets/s{i}.xml", f"<worksheet {space}><sheetData>{text}</sheetData></worksheet>")
+    return base64.b64encode(held.getvalue()).decode()
+
+
+def test_every_good_sheet_of_workbooks_is_loaded(spark, tmp_path):
+    one = _book({
+        "R D": {3: ["Name", "Size $", None], 4: ["a", "1", "7"], 5: ["a", "1.0", "7"], 7: ["b", None, None], 8: ["c", "4", "9"]},
+        "Clash": {1: ["Size $", "Size %"], 2: ["1", "2"]},
+        "Only": {1: ["Name"]},
+        "Blank": {},
+    })
+    two = _book({"r.d": {1: ["Name", "Size $"], 2: ["d", "5"]}})
+    files = spark.createDataFrame([("one.xlsx", one), ("two.xlsx", two), ("page.xlsx", "PGh0bWw+")], FILES)
+    report = sheets.load_workbook_files(files, str(tmp_path / "warehouse"))
+    assert {tuple(r) for r in report.collect()} == {
+        ("one.xlsx", "R D", "r_d", "loaded", 5, 1, 1, 3),
+        ("one.xlsx", "Clash", "clash", "clashing_headers", None, None, None, None),
+        ("one.xlsx", "Only", "only", "empty", None, None, None, None),
+        ("one.xlsx", "Blank", "blank", "empty", None, None, None, None),
+        ("two.xlsx", "r.d", "r_d", "loaded", 1, 0, 0, 1),
+        ("page.xlsx", None, None, "unreadable", None, None, None, None),
+    }
+    table = tablestore.read_current(spark, str(tmp_path / "warehouse" / "r_d"))
+    rows = {(r["name"], r["size"], r["column_without_header_3"], r["_source_file"]) for r in table.collect()}
+    assert rows == {("a", 1.0, 7.0, "one.xlsx"), ("b", 2.5, 8.0, "one.xlsx"), ("c", 4.0, 9.0, "one.xlsx"), ("d", 5.0, None, "two.xlsx")}
