@@ -1,4 +1,4 @@
-"""Exact top-k search by inner product: tiled matrix products, selection per tile, and a tree of merges."""
+"""Exact top-k search by inner product: tiled matrix products, running top lists, and a tree of merges."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from ledgerflow.sources.workspace import shared_dir
 #: Rows of a tile on the side of the queries and of the candidates.
 QUERY_ROWS, CANDIDATE_ROWS = 1024, 4096
 
-#: Top lists merged at once.
+#: Top lists merged at once, and tiles of candidates that a shard holds, about, where there are many.
 FAN_IN = 64
 
 _BLOCK = "dim int, ids binary, numbers binary"
@@ -47,23 +47,48 @@ def _packer(rows: int, scale: float):
     return run
 
 
-def tile_top(queries: np.ndarray, candidates: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and scores of each query's ``k`` best candidates, earlier ones first among equals.
-
-    ``own`` marks pairs that don't count; they may fill up a short list and are for the caller to drop.  The product
-    runs in the narrowest type that holds every partial sum exactly.
-    """
-    bound = int(np.abs(queries).max(initial=0)) * int(np.abs(candidates).max(initial=0)) * queries.shape[1]
-    kind = np.float32 if bound < 1 << 24 else np.float64 if bound < 1 << 53 else np.int64
-    scores = (queries.astype(kind) @ candidates.astype(kind).T).astype(np.int64)
-    n, k = len(candidates), min(k, len(candidates))
-    if bound < 1 << 49:
-        keys = scores * n + (n - 1 - np.arange(n))
-        keys[own] = np.iinfo(np.int64).min
-        best = np.argpartition(keys, n - k, axis=1)[:, n - k :]
-    else:
-        best = np.lexsort((np.broadcast_to(np.arange(n), scores.shape), -scores, own), axis=1)[:, :k]
-    return best, np.take_along_axis(scores, best, axis=1)
+class TopLists:
+    """The ``k`` best candidates of every query of a block, over all tiles seen so far; ties go to the smaller id."""
+
+    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> None:
+        self.query_ids, self.queries, self.k = query_ids, queries, k
+        self.largest = int(np.abs(queries).max(initial=0))
+        self.names = np.full((len(queries), k), np.iinfo(np.int64).max)
+        self.scores = np.full((len(queries), k), np.iinfo(np.int64).min)
+
+    def take(self, ids: np.ndarray, candidates: np.ndarray) -> None:
+        """Merge a tile of candidates; a query is not its own candidate.
+
+        The product runs in the narrowest type that holds every partial sum exactly.  The first few columns already give
+        bounds that most of the others don't reach.
+        """
+        bound = self.largest * int(np.abs(candidates).max(initial=0)) * candidates.shape[1]
+        kind = np.float32 if bound < 1 << 24 else np.float64 if bound < 1 << 53 else np.int64
+        scores = self.queries.astype(kind) @ candidates.astype(kind).T
+        first, last = 0, 16 * self.k
+        while first < len(ids):
+            self._merge(ids[first:last], scores[:, first:last])
+            first, last = last, 8 * last
+
+    def _merge(self, ids: np.ndarray, scores: np.ndarray) -> None:
+        least = self.scores[:, -1].astype(scores.dtype)
+        row, column = np.divmod(np.flatnonzero(scores >= least[:, None]), len(ids))
+        better = (scores[row, column] > least[row]) | (ids[column] < self.names[row, -1])
+        better &= self.query_ids[row] != ids[column]
+        row, column = row[better], column[better]
+        who = np.unique(row)
+        rows = np.concatenate([np.repeat(who, self.k), row])
+        names = np.concatenate([self.names[who].ravel(), ids[column]])
+        values = np.concatenate([self.scores[who].ravel(), scores[row, column].astype(np.int64)])
+        order = np.lexsort((names, ~values, rows))
+        best = order[np.searchsorted(rows[order], who)[:, None] + np.arange(self.k)]
+        self.names[who], self.scores[who] = names[best], values[best]
+
+    def found(self, shard: int) -> pa.RecordBatch:
+        held = self.scores > np.iinfo(np.int64).min
+        ids = np.broadcast_to(self.query_ids[:, None], held.shape)[held]
+        columns = [ids, self.names[held], self.scores[held], np.full(len(ids), shard, np.int64)]
+        return pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["query_id", "vec_id", "score", "shard"])
 
 
 def _searcher(k: int):
@@ -75,22 +100,19 @@ def _searcher(k: int):
             wide = raw.size == 8 * dim * len(names) and dim > 0
             return names, np.frombuffer(raw, np.int64 if wide else np.int32).reshape(len(names), dim)
 
+        # Tiles that meet the same block of queries one after another share its lists.
+        block, lists = None, None
         for batch in batches:
             for row in range(batch.num_rows):
                 query_ids, queries = matrix(row, "query_ids", "query_numbers")
-                vec_ids, candidates = matrix(row, "ids", "numbers")
-                own = query_ids[:, None] == vec_ids[None, :]
-                best, scores = tile_top(queries, candidates, own, k)
-                keep = ~np.take_along_axis(own, best, axis=1)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.broadcast_to(query_ids[:, None], best.shape)[keep]),
-                        pa.array(vec_ids[best][keep]),
-                        pa.array(scores[keep]),
-                        pa.array(np.full(int(keep.sum()), batch.column("shard")[row].as_py(), np.int64)),
-                    ],
-                    ["query_id", "vec_id", "score", "shard"],
-                )
+                now = (batch.column("shard")[row].as_py(), queries.shape[1], query_ids.tobytes())
+                if now != block:
+                    if lists is not None:
+                        yield lists.found(block[0])
+                    block, lists = now, TopLists(query_ids.copy(), queries.copy(), k)
+                lists.take(*matrix(row, "ids", "numbers"))
+        if lists is not None:
+            yield lists.found(block[0])
 
     return run
 
@@ -104,7 +126,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: float = 256
     comes twice is searched once, by the longest and then the greatest of its vectors; candidate rows that repeat an id are
     separate candidates.
 
-    Every block of queries meets every block of candidates once, in a join by shard; a task holds one tile at a time.
+    Every block of queries meets every block of candidates once, in a join by shard.  A shard gathers several blocks of
+    candidates, so that queries are copied a few times only, and both sides are shuffled: the copies are far more than the
+    queries, and no single machine has to hold them.
     """
     shared_dir(vectors.sparkSession)
 
@@ -115,7 +139,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: float = 256
         return named.where(sound)
 
     candidates = usable(vectors).mapInArrow(_packer(CANDIDATE_ROWS, scale), _BLOCK).checkpoint()
-    shards = max(1, candidates.count())
+    tiles = max(1, candidates.count())
+    shards = max(min(tiles, FAN_IN), tiles // FAN_IN)
     once = usable(queries).groupBy("id").agg(F.max(F.struct(F.size("vector"), "vector"))["vector"].alias("vector"))
     asked = once.mapInArrow(_packer(QUERY_ROWS, scale), _BLOCK).select(
         "dim",
@@ -124,7 +149,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: float = 256
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"),
     )
     held = candidates.withColumn("shard", F.pmod(F.xxhash64("ids"), F.lit(shards)))
-    found = asked.join(held, ["shard", "dim"]).mapInArrow(_searcher(k), "query_id long, vec_id long, score long, shard long")
+    found = asked.join(held.hint("merge"), ["shard", "dim"]).mapInArrow(_searcher(k), "query_id long, vec_id long, score long, shard long")
 
     def best(lists: DataFrame, *group: str) -> DataFrame:
         order = Window.partitionBy("query_id", *group).orderBy(F.desc("score"), "vec_id")

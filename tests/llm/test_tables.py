@@ -36,6 +36,15 @@ def test_unusable_copies_of_a_query_do_not_hide_it(spark):
         assert sorted(map(tuple, found)) == [(1, 1, 4, 5), (1, 2, 3, 4)]
 
 
+def test_copies_of_queries_are_shuffled(spark, capsys):
+    """Every shard gets a copy of all queries; no single machine may have to gather them."""
+    vectors = spark.createDataFrame([(i, [float(i), 1.0], "") for i in range(20)], VECTORS)
+    found = vector_search.top_k(vectors, vectors)
+    assert found.count() == 100
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_search_without_vectors(spark):
     vectors = spark.createDataFrame([], VECTORS)
     assert vector_search.top_k(vectors, vectors).collect() == []
