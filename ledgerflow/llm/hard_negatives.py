@@ -18,6 +18,9 @@ TREE_ROWS, LEAF_ROWS = 16_384, 128
 #: Anchors that are sent to a tree together, and those that descend it together.
 BLOCK_ANCHORS, STEP_ANCHORS = 1_024, 64
 
+#: Shards that the trees are dealt to, at least where there are as many trees, and trees that a shard holds on average, at most.
+SHARDS, SHARD_TREES = 64, 16
+
 #: How much smaller the covering radius gets with each level.
 SHRINK = 0.7
 
@@ -60,7 +63,8 @@ def build_cover_tree(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         distance = np.sqrt(np.square(points[own] - points[own[0]]).sum(axis=1))
         radius, groups = float(distance.max()), None
         if last - first > LEAF_ROWS and radius > 0:
-            groups = _cover(points[own], radius * SHRINK, max(2, len(own) // LEAF_ROWS))
+            # Two halves of a leaf that was just too large are worth having, and so are groups of that size elsewhere.
+            groups = _cover(points[own], radius * SHRINK, max(2, 2 * len(own) // LEAF_ROWS))
         nodes[k] = (first, last, first, radius, len(nodes), len(groups or ()))
         for group in groups or ():
             order[first : first + len(group)] = own[group]
@@ -189,33 +193,45 @@ _FOUND = "anchor_id long, window int, vec_id long, score long, positive_id long,
 _ARROW_FOUND = pa.schema([(part.split()[0], pa.int32() if part.endswith("int") else pa.int64()) for part in _FOUND.split(", ")])
 
 
+def _found(searched: list[tuple[dict, Anchor]]) -> Iterator[pa.RecordBatch]:
+    found = []
+    for asked, anchor in searched:
+        for w, (window, (names, scores)) in enumerate(zip(asked["windows"], anchor.best, strict=True)):
+            for name, score in zip(names.tolist(), scores.tolist(), strict=True):
+                found.append((anchor.name, w, name, score, window["vec_id"], window["score"]))
+    if found:
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found, strict=True), _ARROW_FOUND, strict=True)], schema=_ARROW_FOUND)
+
+
 def _searcher(same: bool, k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Trees that meet the same block of anchors one after another add to the same lists.
+        block, searched = None, []
         for batch in batches:
             for row in range(batch.num_rows):
                 dim, *parts = (batch.column(name)[row].as_py() for name in _ARROW_TREE.names)
-                tree, found = CoverTree(dim, *parts), []
-                block = [anchor for anchor in batch.column("anchors")[row].as_py() if len(anchor["vector"]) == dim]
-                for start in range(0, len(block), STEP_ANCHORS):
-                    some = block[start : start + STEP_ANCHORS]
-                    searched = [Anchor(a["id"], a["label"], a["vector"], [(w["low"], w["high"]) for w in a["windows"]]) for a in some]
-                    tree.search(searched, same, k)
-                    for anchor, own in zip(some, searched, strict=True):
-                        for w, (window, (names, scores)) in enumerate(zip(anchor["windows"], own.best, strict=True)):
-                            for name, score in zip(names.tolist(), scores.tolist(), strict=True):
-                                found.append((own.name, w, name, score, window["vec_id"], window["score"]))
-                if found:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found, strict=True), _ARROW_FOUND, strict=True)], schema=_ARROW_FOUND)
+                now = (batch.column("shard")[row].as_py(), batch.column("block")[row].as_py(), dim)
+                if now != block:
+                    yield from _found(searched)
+                    own = [a for a in batch.column("anchors")[row].as_py() if len(a["vector"]) == dim]
+                    block, searched = now, [(a, Anchor(a["id"], a["label"], a["vector"], [(w["low"], w["high"]) for w in a["windows"]])) for a in own]
+                tree = CoverTree(dim, *parts)
+                for start in range(0, len(searched), STEP_ANCHORS):
+                    tree.search([anchor for _, anchor in searched[start : start + STEP_ANCHORS]], same, k)
+        yield from _found(searched)
 
     return run
 
 
 def _search(trees: DataFrame, shards: int, asked: DataFrame, same: bool, k: int) -> DataFrame:
-    """Meet every block of anchors with every tree, and keep the ``k`` best rows of each anchor's windows over all trees."""
+    """Meet every block of anchors with every tree, and keep the ``k`` best rows of each anchor's windows over all trees.
+
+    Both sides are shuffled: the anchors' copies for all shards are far more than the anchors, too much for one machine.
+    """
     blocks = 1 + asked.count() // BLOCK_ANCHORS
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard")
     packed = asked.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")).agg(F.collect_list(F.struct(*asked.columns)).alias("anchors"))
-    found = packed.select("anchors", every).join(trees, "shard").mapInArrow(_searcher(same, k), _FOUND)
+    found = packed.select("block", "anchors", every).join(trees.hint("merge"), "shard").mapInArrow(_searcher(same, k), _FOUND)
     order = Window.partitionBy("anchor_id", "window").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
@@ -254,8 +270,12 @@ def mine_hard_negatives(
         return named.where("id IS NOT NULL AND label IS NOT NULL AND vector IS NOT NULL").where(sound)
 
     packed = usable(vectors).mapInArrow(_tree_packer(scale), _TREE).checkpoint()
-    shards = max(1, packed.count())
-    trees = packed.withColumn("shard", F.pmod(F.xxhash64("ids"), F.lit(shards)))
+    count = max(1, packed.count())
+    shards = max(min(count, SHARDS), count // SHARD_TREES)
+    # Deal the trees out in turn, as each is much work: a hash would leave some shards empty and others with several.
+    place, parts = F.monotonically_increasing_id(), packed.rdd.getNumPartitions()
+    turn = F.shiftright(place, 33) + parts * place.bitwiseAND(F.lit((1 << 33) - 1))
+    trees = packed.withColumn("shard", F.pmod(turn, F.lit(shards)))
     whole = F.transform(F.col("one.vector"), lambda x: F.floor(x * scale).cast("long"))
     asked = (
         usable(anchors).groupBy("id").agg(F.max(F.struct("label", "vector")).alias("one")).select("id", "one.label", whole.alias("vector")).checkpoint()
@@ -270,7 +290,7 @@ def mine_hard_negatives(
         "score",
     )
     windows = near.groupBy(F.col("anchor_id").alias("id")).agg(F.sort_array(F.collect_list(window)).alias("windows"))
-    found = _search(trees, shards, asked.join(windows, "id").checkpoint(), False, k)
+    found = _search(trees, shards, asked.join(windows.hint("merge"), "id").checkpoint(), False, k)
     return found.select(
         "anchor_id", "positive_id", "rank", F.col("vec_id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score")
     )

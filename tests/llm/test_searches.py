@@ -154,6 +154,18 @@ def test_hard_negatives_equal_all_scores(spark, monkeypatch, tree_rows, leaf_row
     assert len(found) > 300
 
 
+def test_copies_of_anchors_are_shuffled(spark, monkeypatch, capsys):
+    """Every shard gets a copy of all anchors; no single machine may have to gather them."""
+    plans, search = [], hard_negatives._search
+    monkeypatch.setattr(hard_negatives, "_search", lambda *given: plans.append(search(*given)) or plans[-1])
+    vectors = spark.createDataFrame([(i, [float(i), 1.0], i % 2, "", "") for i in range(40)], VECTORS)
+    assert hard_negatives.mine_hard_negatives(vectors, vectors).count() > 0
+    assert len(plans) == 2
+    for plan in plans:
+        plan.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_cover_trees_skip_what_lies_outside_the_window():
     rng = np.random.default_rng(2)
     numbers = np.floor(256 * (rng.normal(size=(40, 16))[rng.integers(0, 40, 6000)] + 0.05 * rng.normal(size=(6000, 16)))).astype(np.int64)
