@@ -14,6 +14,7 @@ from ledgerflow.plans import loading, summaries
 from ledgerflow.plans.current import opportunity_versions
 from ledgerflow.sources import tablestore as T
 from ledgerflow.sources.keyedtable import KeyedTable
+from ledgerflow.sources.landed import RECORD_SCHEMAS
 from tests.test_functions import OPP_SCHEMA
 
 
@@ -136,3 +137,19 @@ def test_daily_changes_add_up_to_the_summary(spark, small_dir):
     newest = reports.sales_summary(opportunity_columns(W.newest_versions(dated, "opportunity_id")))
     expected = {(r.report_date, r.region): (r.total_opportunities, pytest.approx(r.total_amount or 0, abs=0.05)) for r in newest.collect()}
     assert {(r.report_date, r.region): (r.n, r.amount) for r in added.collect()} == expected
+
+
+def test_scores_come_from_the_staged_rows(spark, tmp_path):
+    """Staging enriches records once; a batch whose date was corrected is scored by its new copy alone."""
+    source, staged = str(tmp_path / "landed"), str(tmp_path / "staged")
+    records = [_rec("a.json", 0, "x", "Proposal", "2024-01-10"), _rec("b.json", 0, "y", "Proposal", "2024-01-10"),
+               _rec("b.json", 1, "y", "Proposal", "2024-01-10"), _rec("undated.json", 0, "z", "Proposal", "2024-01-10")]
+    spark.createDataFrame(records, OPP_SCHEMA).select(*RECORD_SCHEMAS["opportunities"].names).write.parquet(f"{source}/opportunity_records.parquet")
+    for entity in ("feedback", "inventory"):
+        spark.createDataFrame([], RECORD_SCHEMAS[entity]).write.parquet(f"{source}/{entity}_records.parquet")
+    for day in ("2024-03-01", "2024-03-02"):
+        _exports(spark, [("a.json", "2024-02-01"), ("b.json", day), ("undated.json", "soon")]).write.mode("overwrite").parquet(f"{source}/exports.parquet")
+        scores = loading.stage_batches(spark, source, staged)
+        assert sorted(map(tuple, scores.collect())) == sorted(map(tuple, loading.batch_report(spark, source).collect()))
+        assert [r.transformed_row_count for r in scores.orderBy("source_file").collect()] == [1, 2, 1]
+        assert any(f"{staged}/opportunities/" in path for path in scores.inputFiles())
