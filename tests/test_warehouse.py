@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import reports
+from ledgerflow.operators import staging as S
 from ledgerflow.operators import warehouse as W
 from ledgerflow.operators.entities import opportunity_columns
 from ledgerflow.operators.totals import SALES, SATISFACTION
@@ -153,3 +154,16 @@ def test_scores_come_from_the_staged_rows(spark, tmp_path):
         assert sorted(map(tuple, scores.collect())) == sorted(map(tuple, loading.batch_report(spark, source).collect()))
         assert [r.transformed_row_count for r in scores.orderBy("source_file").collect()] == [1, 2, 1]
         assert any(f"{staged}/opportunities/" in path for path in scores.inputFiles())
+
+
+def test_staging_reads_each_date_once(spark, capsys):
+    """The reason to reject a staged record follows from its parsed dates, and is the one loads give."""
+    dates = ["2024-01-10", "10/01/2024", "", None, "2024-02-30"]
+    records = spark.createDataFrame([_rec("a.json", i, " " if i == 4 else "x", "Proposal", d) for i, d in enumerate(dates)], OPP_SCHEMA)
+    rows = S.enriched_batch_rows(records, "opportunities").select("record_no", "reject_reason", "created_date", "close_date")
+    found = {(r.record_no, r.reject_reason) for r in rows.where("reject_reason IS NOT NULL").collect()}
+    assert found == {(r.record_no, r.reason) for r in W.rejects(records, "opportunities").collect()}
+    assert found == {(1, "bad_date:created_date"), (2, "bad_date:created_date"), (4, "missing_key")}
+    capsys.readouterr()
+    rows.explain()
+    assert capsys.readouterr().out.count("regexp_extract(") == 2
